@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 
 def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
-                     num_partitions: int | None = None) -> DataFrame:
-    """Adds ``pos_col``: the 1-based position of each row in ``order``.
+                     num_partitions: int | None = None,
+                     total_col: str | None = None) -> DataFrame:
+    """Adds ``pos_col``: the 1-based position of each row in ``order``, and
+    optionally ``total_col``: the number of rows.
 
     ``order`` must be a total order (end it with a unique key) so that the
     numbering is deterministic and survives task retries.
@@ -32,10 +34,13 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                            .alias("_off"))
-    return (tagged.join(F.broadcast(offsets), "_pid", "inner")
-            .withColumn(pos_col, F.col("_off") + F.col("_idx") + 1)
-            .drop("_pid", "_idx", "_off"))
+                            .alias("_off"),
+                            F.sum("_n").over(Window.partitionBy(F.lit(1))).alias("_total"))
+    numbered = (tagged.join(F.broadcast(offsets), "_pid", "inner")
+                .withColumn(pos_col, F.col("_off") + F.col("_idx") + 1))
+    if total_col:
+        numbered = numbered.withColumnRenamed("_total", total_col)
+    return numbered.drop("_pid", "_idx", "_off", "_total")
 
 
 def dense_item_numbering(lines: DataFrame) -> DataFrame:
