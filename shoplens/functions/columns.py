@@ -80,3 +80,12 @@ def replace_first_underscore(c: str | Column) -> Column:
 def contains_ci(c: str | Column, term: str) -> Column:
     """Case-insensitive literal substring test; null never matches."""
     return F.lower(col(c)).contains(F.lower(F.lit(term)))
+
+
+def zero_money() -> Column:
+    """0.00 as ``decimal(38,2)``, for sums over nothing."""
+    return F.lit(0).cast(TOTAL)
+
+
+def zero_count() -> Column:
+    return F.lit(0).cast("bigint")

@@ -8,6 +8,11 @@ the lower 33), and a tiny table of per-partition row counts, summed in
 partition order, gives each partition's offset. That table has one row per
 partition, so broadcasting it is bounded by the partition count, not by the
 data.
+
+The range bounds are sampled when the exchange runs, so the tagged rows are
+checkpointed (to the shared checkpoint folder) before they are counted: the
+counts and the rows then come from the same partitioning, and a lost
+executor cannot re-sample different bounds for part of the data.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 
 def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
                      num_partitions: int | None = None,
@@ -31,6 +38,8 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0))

@@ -8,15 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import clean_text, days_between, line_value, month_of, total
+from shoplens.functions.columns import (clean_text, days_between, month_of, total,
+                                        zero_count, zero_money)
 from shoplens.operators import orders as ops
 from shoplens.operators.numbering import global_positions
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans.common import shop
 from shoplens.plans.sales import ORDERS_WITH_VALUE_SQL, _orders_with_value
 
-ZERO = F.lit(0).cast("decimal(38,2)")
-ZERO_COUNT = F.lit(0).cast("bigint")
 
 
 def _per_customer(orders: DataFrame) -> DataFrame:
@@ -33,8 +32,8 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = shop(spark, tables_dir)
     stats = _per_customer(_orders_with_value(t))
     return t.settled_customers().select("customer_id").join(stats, "customer_id", "left") \
-        .select("customer_id", F.coalesce("orders", ZERO_COUNT).alias("orders"),
-                F.coalesce("lines", ZERO_COUNT).alias("lines"), "order_value",
+        .select("customer_id", F.coalesce("orders", zero_count()).alias("orders"),
+                F.coalesce("lines", zero_count()).alias("lines"), "order_value",
                 "first_order", "last_order")
 
 
@@ -205,7 +204,7 @@ def rfm_scores(spark: SparkSession, tables_dir: str,
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_customer = orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(total(F.sum("value")), ZERO).alias("monetary"))
+        F.coalesce(total(F.sum("value")), zero_money()).alias("monetary"))
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
     base = per_customer.select(
         "customer_id", F.floor(days_between(as_of_col, "last_order")).cast("int")
@@ -278,7 +277,7 @@ def customer_spend_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("value").alias("value"))
     valued = t.settled_customers().select("customer_id").join(
         per_customer, "customer_id", "left") \
-        .select(F.coalesce(total(F.col("value")), ZERO).alias("value"))
+        .select(F.coalesce(total(F.col("value")), zero_money()).alias("value"))
     v = F.col("value")
     band = (F.when(v <= 0, "none").when(v <= 100, "0-100").when(v <= 500, "100-500")
             .when(v <= 2000, "500-2000").otherwise("2000+"))
@@ -286,8 +285,8 @@ def customer_spend_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), total(F.sum("value")).alias("value"))
     axis = spark.createDataFrame([(b,) for b in SPEND_BANDS], "band string")
     return axis.join(per_band, "band", "left").select(
-        "band", F.coalesce("customers", ZERO_COUNT).alias("customers"),
-        F.coalesce("value", ZERO).alias("value"))
+        "band", F.coalesce("customers", zero_count()).alias("customers"),
+        F.coalesce("value", zero_money()).alias("value"))
 
 
 CUSTOMER_SPEND_BANDS_SQL = SETTLED_TABLES_SQL + ORDERS_WITH_VALUE_SQL + """
@@ -316,7 +315,7 @@ def customer_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(per_customer, "customer_id", "left")
     return joined.groupBy("city").agg(
         F.count(F.lit(1)).alias("customers"), F.count("orders").alias("ordering"),
-        F.coalesce(F.sum("orders"), ZERO_COUNT).alias("orders"))
+        F.coalesce(F.sum("orders"), zero_count()).alias("orders"))
 
 
 CUSTOMER_CITY_SUMMARY_SQL = SETTLED_TABLES_SQL + """

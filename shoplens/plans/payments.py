@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (clean_text, day_of, days_between, method_key,
-                                        month_of, total)
+                                        month_of, total, zero_money)
 from shoplens.operators import orders as ops
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans.common import shop
 
-ZERO = F.lit(0).cast("decimal(38,2)")
 
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +112,7 @@ def running_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pays = shop(spark, tables_dir).distinct_payments()
     daily = pays.groupBy(day_of("payment_date").alias("pay_day")).agg(
-        F.coalesce(total(F.sum("amount")), ZERO).alias("day_revenue"))
+        F.coalesce(total(F.sum("amount")), zero_money()).alias("day_revenue"))
     upto = Window.orderBy("pay_day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("pay_day", "day_revenue",
                         total(F.sum("day_revenue").over(upto)).alias("cumulative_revenue"))
@@ -142,7 +141,7 @@ def refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .rangeBetween(Window.unboundedPreceding, 0))
     paid = F.sum(F.when(F.col("amount") > 0, F.col("amount"))).over(upto)
     with_paid = pays.select("payment_id", "order_id", "amount",
-                            F.coalesce(total(paid), ZERO).alias("paid_before"))
+                            F.coalesce(total(paid), zero_money()).alias("paid_before"))
     refunds = with_paid.where(F.col("amount") < 0)
     return refunds.select("payment_id", "order_id", F.col("amount").alias("refund"),
                           "paid_before", (F.abs("amount") > F.col("paid_before")).alias("exceeds"))

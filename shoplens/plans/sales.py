@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import clean_text, day_of, line_value, month_of, total
+from shoplens.functions.columns import (clean_text, day_of, line_value, month_of, total,
+                                        zero_money)
 from shoplens.operators import orders as ops
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans.common import shop
 from shoplens.schemas import CATEGORIES, ORDER_STATUSES
 
-ZERO = F.lit(0).cast("decimal(38,2)")
 
 
 def _per_product(lines: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def category_city_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
              .join(customers, "customer_id", "inner"))
     listed = [c.lower() for c in CATEGORIES]
     bucket = F.when(F.col("category").isin(listed), F.col("category")).otherwise(F.lit("other"))
-    cells = [F.coalesce(total(F.sum(F.when(bucket == c, F.col("value")))), ZERO).alias(c)
+    cells = [F.coalesce(total(F.sum(F.when(bucket == c, F.col("value")))), zero_money()).alias(c)
              for c in listed + ["other"]]
     return keyed.groupBy("city").agg(*cells)
 
@@ -288,7 +288,7 @@ def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), total(F.sum("value")).alias("value"))
     return (_fill_axis(spark, "weekday", 1, 7).join(per_day, "weekday", "left")
             .select("weekday", F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
-                    F.coalesce("value", ZERO).alias("value")))
+                    F.coalesce("value", zero_money()).alias("value")))
 
 
 WEEKDAY_REVENUE_PROFILE_SQL = SETTLED_TABLES_SQL + ORDERS_WITH_VALUE_SQL + """
