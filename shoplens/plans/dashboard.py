@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (contains_ci, money_text, replace_first_underscore,
                                         timestamp_text, total, total_text)
+from shoplens.operators.combine import one_row
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans import reports
 from shoplens.plans.common import shop
@@ -32,11 +33,7 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce(total(F.sum("amount")), F.lit(0).cast("decimal(38,2)"))
             .alias("total_revenue")),
     ]
-    names = ["total_customers", "total_products", "total_orders", "total_revenue"]
-    # Each part is one row; stacking them and taking the non-null value of each
-    # column gives the single KPI row without joining the parts.
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.agg(*[F.max(n).alias(n) for n in names])
+    return one_row(parts)
 
 
 DASHBOARD_KPIS_SQL = SETTLED_TABLES_SQL + """

@@ -37,3 +37,9 @@ def sf_medium() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def edge_dir(spark, tmp_path_factory) -> str:
+    from tests.fixtures import write_tables
+    return write_tables(spark, str(tmp_path_factory.mktemp("edge")))
