@@ -58,7 +58,8 @@ def order_value_summary(customers: DataFrame, headers: DataFrame,
                         lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with a known customer and at least one line of a
     known product: customer_id, customer_name, order_id, total_order_value,
-    number_of_items. Inputs must already be settled."""
+    number_of_items. Customers, headers and lines must already be settled;
+    the catalogue is only probed for product keys, so it may hold repeats."""
     per_order = order_totals(known_product_lines(lines, products))
     return (per_order
             .join(headers.select("order_id", "customer_id"), "order_id", "inner")

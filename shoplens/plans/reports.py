@@ -17,7 +17,7 @@ def order_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     valuable first (nulls last, ties by order_id)."""
     t = shop(spark, tables_dir)
     summary = ops.order_value_summary(t.settled_customers(), t.settled_orders(),
-                                      t.distinct_lines(), t.distinct_products())
+                                      t.distinct_lines(), t.products)
     return summary.orderBy(*ops.value_order())
 
 
@@ -38,7 +38,7 @@ def top_orders(spark: SparkSession, tables_dir: str, k: int = TOP_ORDERS_K) -> D
     """The ``k`` most valuable orders of the report, ranked 1..k."""
     t = shop(spark, tables_dir)
     summary = ops.order_value_summary(t.settled_customers(), t.settled_orders(),
-                                      t.distinct_lines(), t.distinct_products())
+                                      t.distinct_lines(), t.products)
     ranked = ops.top_by(summary, ops.value_order(), k)
     return ranked.select("rank", "customer_id", "customer_name", "order_id",
                          "total_order_value", "number_of_items").orderBy("rank")

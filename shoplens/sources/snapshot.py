@@ -87,7 +87,7 @@ def export_json_snapshot(spark: SparkSession, tables_dir: str,
     t = shop(spark, tables_dir)
     customers, orders = t.settled_customers(), t.settled_orders()
     lines, products = t.distinct_lines(), t.distinct_products()
-    top = ops.top_by(ops.order_value_summary(customers, orders, lines, products),
+    top = ops.top_by(ops.order_value_summary(customers, orders, lines, t.products),
                      ops.value_order(), 20).drop("rank")
     datasets = {
         "customers": customers,
