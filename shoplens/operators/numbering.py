@@ -23,6 +23,21 @@ from pyspark.sql import functions as F
 from shoplens.session import ensure_checkpoint_dir
 
 
+def range_tagged(df: DataFrame, order: list[Column],
+                 num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, with ``_pid`` (the
+    partition, in ``order``) and ``_idx`` (the row's place in it from 0),
+    checkpointed so that later passes see the same partitions."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = (ranged.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    ensure_checkpoint_dir(spark)
+    return tagged.checkpoint(eager=True)
+
+
 def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
                      num_partitions: int | None = None,
                      total_col: str | None = None) -> DataFrame:
@@ -32,14 +47,7 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     ``order`` must be a total order (end it with a unique key) so that the
     numbering is deterministic and survives task retries.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = range_tagged(df, order, num_partitions)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0))

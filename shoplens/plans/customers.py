@@ -12,6 +12,7 @@ from shoplens.functions.columns import (clean_text, days_between, month_of, tota
                                         zero_count, zero_money)
 from shoplens.operators import orders as ops
 from shoplens.operators.numbering import global_positions
+from shoplens.operators.sessions import gap_sessions
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans.common import shop
 from shoplens.plans.sales import ORDERS_WITH_VALUE_SQL, _orders_with_value
@@ -390,11 +391,11 @@ def order_sessions(orders: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Sessions of (customer_id, order_id, order_date) rows: a new session
     starts when the gap to the previous order exceeds ``gap``.
 
-    Spark's session windows close when no event arrives *before* start + gap;
-    one extra microsecond makes a gap of exactly ``gap`` stay in the session.
+    Spark merges an event that arrives exactly ``gap`` after the previous
+    one into its session, so a gap of exactly ``gap`` stays in the session.
     The same expression runs on a batch or a stream.
     """
-    window = F.session_window("order_date", f"{gap} 1 microsecond")
+    window = F.session_window("order_date", gap)
     return (orders.groupBy("customer_id", window.alias("session"))
             .agg(F.min("order_date").alias("session_start"),
                  F.max("order_date").alias("session_end"),
@@ -414,9 +415,17 @@ def first_order_times(headers: DataFrame) -> DataFrame:
 
 def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's orders grouped into sessions split by gaps of more
-    than 30 minutes."""
+    than 30 minutes.
+
+    The orders are cut into sessions over range partitions of (customer,
+    time, order), so a customer with a large share of all orders is spread
+    over many tasks (``operators.sessions``); ``order_sessions`` gives the
+    same rows with ``session_window`` for streams."""
     t = shop(spark, tables_dir)
-    return order_sessions(first_order_times(t.order_headers))
+    sessions = gap_sessions(first_order_times(t.order_headers), "customer_id", "order_date",
+                            "order_id", SESSION_GAP)
+    return sessions.select("customer_id", "session_start", "session_end",
+                           F.col("events").alias("orders"))
 
 
 CUSTOMER_ORDER_SESSIONS_SQL = """
