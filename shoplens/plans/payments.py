@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import (clean_text, day_of, days_between, method_key,
                                         month_of, total, zero_money)
 from shoplens.operators import orders as ops
+from shoplens.operators.running import running_totals
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans.common import shop
 
@@ -132,19 +133,24 @@ FROM d
 def refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds with what had been paid on their order up to the refund.
 
-    A running sum of positive amounts per order, ordered by payment date with
-    same-time payments counted together, gives each refund its paid-before
-    amount in one pass; no payment is paired with another.
+    Positive amounts are summed per order and payment time (same-time
+    payments count together), then run up per order in time over range
+    partitions (``operators.running``), so an order with a great many
+    payments is spread over many tasks. Each refund looks up the running
+    total at its own time with an equi-join; no payment is paired with
+    another.
     """
     pays = shop(spark, tables_dir).distinct_payments()
-    upto = (Window.partitionBy("order_id").orderBy("payment_date")
-            .rangeBetween(Window.unboundedPreceding, 0))
-    paid = F.sum(F.when(F.col("amount") > 0, F.col("amount"))).over(upto)
-    with_paid = pays.select("payment_id", "order_id", "amount",
-                            F.coalesce(total(paid), zero_money()).alias("paid_before"))
-    refunds = with_paid.where(F.col("amount") < 0)
+    timed = pays.where(F.col("order_id").isNotNull() & F.col("payment_date").isNotNull())
+    per_time = timed.groupBy("order_id", "payment_date").agg(
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero_money())
+        .alias("paid_then"))
+    paid = running_totals(per_time, "order_id", "payment_date", "paid_then", "paid_upto")
+    refunds = pays.where(F.col("amount") < 0).join(paid, ["order_id", "payment_date"], "left")
+    paid_before = F.coalesce(total(F.col("paid_upto")), zero_money())
     return refunds.select("payment_id", "order_id", F.col("amount").alias("refund"),
-                          "paid_before", (F.abs("amount") > F.col("paid_before")).alias("exceeds"))
+                          paid_before.alias("paid_before"),
+                          (F.abs("amount") > paid_before).alias("exceeds"))
 
 
 REFUND_REPORT_SQL = SETTLED_TABLES_SQL + """

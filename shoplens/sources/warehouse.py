@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,13 +66,22 @@ def read_quarantine(spark: SparkSession, warehouse: str, name: str) -> DataFrame
     return spark.read.schema(_quarantine_schema(name)).parquet(quarantine_table(warehouse, name))
 
 
+def with_versions(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_versions``: how many of them carry their key.
+
+    The count is one row per key, summed map-side, and joined back, so a
+    key on a large share of the rows is split by adaptive skew-join handling
+    instead of being sorted in one task as a window per key would be."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    return rows.join(counts, rows[key].eqNullSafe(counts[key]), "inner").drop(counts[key])
+
+
 def classify_for_load(raw: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``status`` 'load', or 'quarantine' (with a reason)
     when their key carries two or more distinct rows."""
     rows = raw.distinct()
-    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
-    conflict = versions > 1
-    return rows.select(*raw.columns,
+    conflict = F.col("_versions") > 1
+    return with_versions(rows, key).select(*raw.columns,
                        F.when(conflict, F.lit(CONFLICT)).alias("reason"),
                        F.when(conflict, F.lit("quarantine")).otherwise(F.lit("load"))
                        .alias("status"))
@@ -130,9 +139,7 @@ def classify_batch(batch: DataFrame, existing: DataFrame, key: str) -> DataFrame
     loaded is skipped when identical and quarantined when different.
     """
     others = [c for c in batch.columns if c != key]
-    rows = batch.distinct()
-    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
-    staged = rows.select("*", versions.alias("_versions"))
+    staged = with_versions(batch.distinct(), key)
     loaded = existing.select(key, F.struct(*others).alias("_loaded")).distinct()
     joined = staged.join(loaded, key, "left")
     same = F.col("_loaded").eqNullSafe(F.struct(*others))
