@@ -63,7 +63,8 @@ GROUPS: dict[str, list[Job]] = {
                   snapshot.read_json_snapshot_top_orders],
     "streaming": [streams.stream_revenue_by_day, streams.stream_payment_dedup,
                   streams.stream_order_status_counts, streams.stream_order_totals,
-                  streams.stream_order_payment_match, streams.stream_orders_per_hour],
+                  streams.stream_order_payment_match, streams.stream_orders_per_hour,
+                  streams.stream_customer_order_sessions],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in GROUPS.values() for job in group}

@@ -153,12 +153,14 @@ SEARCH_TOP_ORDERS_TERM = "$1"
 
 def search_customers_view(spark: SparkSession, tables_dir: str,
                           term: str = SEARCH_CUSTOMERS_TERM) -> DataFrame:
+    """Customer display rows whose shown text contains the term, ignoring case."""
     view = customers_view(spark, tables_dir)
     return search_rows(view, term, [_text("customer_id"), "name", "email", "phone", "city"])
 
 
 def search_orders_view(spark: SparkSession, tables_dir: str,
                        term: str = SEARCH_ORDERS_TERM) -> DataFrame:
+    """Order display rows whose shown text contains the term, ignoring case."""
     view = orders_view(spark, tables_dir)
     return search_rows(view, term, [_text("order_id"), _text("customer_id"),
                                     "order_date_text", "order_status"])
@@ -166,6 +168,7 @@ def search_orders_view(spark: SparkSession, tables_dir: str,
 
 def search_payments_view(spark: SparkSession, tables_dir: str,
                          term: str = SEARCH_PAYMENTS_TERM) -> DataFrame:
+    """Payment display rows whose shown text contains the term, ignoring case."""
     view = payments_view(spark, tables_dir)
     return search_rows(view, term, [_text("payment_id"), _text("order_id"),
                                     "payment_date_text", "method_text", "amount_text"])

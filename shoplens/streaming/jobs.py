@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import clean_text, day_of, line_value, total, zero_money
+from shoplens.operators.sessions import gap_sessions
+from shoplens.plans.customers import CUSTOMER_ORDER_SESSIONS_SQL, SESSION_GAP
 from shoplens.schemas import ORDER_HEADERS, ORDER_LINES, PAYMENTS, TOTAL
 from shoplens.streaming.common import (StreamSource, change_log_writer, latest_rows,
                                        read_stream, run_until_caught_up, state_folder)
@@ -42,6 +44,7 @@ def stream_revenue_by_day_from(spark: SparkSession, source: StreamSource,
 
 
 def stream_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue from the payments read as a stream of files."""
     return stream_revenue_by_day_from(spark, StreamSource.table(tables_dir, "payments"))
 
 
@@ -65,6 +68,7 @@ def stream_payment_dedup_from(spark: SparkSession, source: StreamSource,
 
 
 def stream_payment_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment forwarded once from the payments read as a stream."""
     return stream_payment_dedup_from(spark, StreamSource.table(tables_dir, "payments"))
 
 
@@ -99,6 +103,7 @@ def stream_order_status_counts_from(spark: SparkSession, source: StreamSource,
 
 
 def stream_order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per cleaned status from the order headers read as a stream."""
     return stream_order_status_counts_from(spark, StreamSource.table(tables_dir, "order_headers"))
 
 
@@ -127,6 +132,7 @@ def stream_order_totals_from(spark: SparkSession, source: StreamSource,
 
 
 def stream_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order totals kept current from the order lines read as a stream."""
     return stream_order_totals_from(spark, StreamSource.table(tables_dir, "order_lines"))
 
 
@@ -180,6 +186,7 @@ def stream_order_payment_match_from(spark: SparkSession, orders: StreamSource,
 
 
 def stream_order_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments matched to orders paid within seven days, from two streams."""
     return stream_order_payment_match_from(
         spark, StreamSource.table(tables_dir, "order_headers"),
         StreamSource.table(tables_dir, "payments"))
@@ -219,6 +226,7 @@ def stream_orders_per_hour_from(spark: SparkSession, source: StreamSource,
 
 
 def stream_orders_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per clock hour from the order headers read as a stream."""
     return stream_orders_per_hour_from(spark, StreamSource.table(tables_dir, "order_headers"))
 
 
@@ -228,3 +236,45 @@ FROM (SELECT order_id, min(order_date) AS first_date FROM order_headers
       WHERE order_date IS NOT NULL GROUP BY order_id) f
 GROUP BY 1
 """
+
+
+FIRST_ORDER = T.StructType([T.StructField("order_id", T.LongType()),
+                            T.StructField("customer_id", T.LongType()),
+                            T.StructField("order_date", T.TimestampNTZType())])
+
+
+def stream_customer_order_sessions_from(spark: SparkSession, source: StreamSource,
+                                        state_dir: str | None = None) -> DataFrame:
+    """Customer order sessions (gaps of more than 30 minutes split them)
+    kept current from an order stream.
+
+    The stream keeps each order's earliest time and that row's customer, so
+    a late or re-sent row can move an order but never counts it twice. The
+    sessions are then cut over the current per-order rows with the same
+    range-partitioned operator as the batch report, so a customer with a
+    great many orders is spread over many tasks and the result equals the
+    batch report's whatever the batching.
+    """
+    state = state_folder(spark, "order-sessions", state_dir)
+    headers = read_stream(spark, source, ORDER_HEADERS).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    first = headers.groupBy("order_id").agg(
+        F.min(F.struct("order_date", "customer_id")).alias("f")).select(
+        "order_id", F.col("f.customer_id").alias("customer_id"),
+        F.col("f.order_date").alias("order_date"))
+    run_until_caught_up(first.writeStream.outputMode("update")
+                        .foreachBatch(change_log_writer(f"{state}/first")), f"{state}/checkpoint")
+    current = latest_rows(spark, f"{state}/first", FIRST_ORDER, ["order_id"])
+    sessions = gap_sessions(current, "customer_id", "order_date", "order_id", SESSION_GAP)
+    return sessions.select("customer_id", "session_start", "session_end",
+                           F.col("events").alias("orders"))
+
+
+def stream_customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer order sessions from the order headers read as a stream."""
+    return stream_customer_order_sessions_from(
+        spark, StreamSource.table(tables_dir, "order_headers"))
+
+
+# The batch report's statement: a stream must give the same sessions.
+STREAM_CUSTOMER_ORDER_SESSIONS_SQL = CUSTOMER_ORDER_SESSIONS_SQL

@@ -100,3 +100,14 @@ def test_merge_is_idempotent_and_ignores_unfinished_merge(spark, sf_small, tmp_p
     result = merge_order_totals(spark, [("c", lines.where(part == 2))], path)
     expected = reports.order_totals(spark, sf_small)
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_order_sessions_from_a_stream_equal_the_batch(spark, odd_dir, tmp_path):
+    heads = split_into_files(spark, odd_dir, "order_headers", str(tmp_path / "h"))
+    inbox, state = str(tmp_path / "in-h"), str(tmp_path / "state")
+    deliver(spark, heads, inbox, 0, 2)
+    jobs.stream_customer_order_sessions_from(spark, StreamSource(inbox, "*.parquet", 1), state)
+    deliver(spark, heads, inbox, 2, len(heads))
+    got = jobs.stream_customer_order_sessions_from(spark, StreamSource(inbox, "*.parquet", 2),
+                                                   state)
+    assert_same(got, odd_dir, jobs.STREAM_CUSTOMER_ORDER_SESSIONS_SQL)
