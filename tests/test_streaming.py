@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer for any batching and after restarts."""
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from shoplens.plans import reports
@@ -111,3 +113,29 @@ def test_order_sessions_from_a_stream_equal_the_batch(spark, odd_dir, tmp_path):
     got = jobs.stream_customer_order_sessions_from(spark, StreamSource(inbox, "*.parquet", 2),
                                                    state)
     assert_same(got, odd_dir, jobs.STREAM_CUSTOMER_ORDER_SESSIONS_SQL)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    # Made-up lines: orders 1-3 in bucket 0, order 25 in bucket 2, one line
+    # without an order and one without an item id (buckets of 10 ids).
+    schema = "item_id long, order_id long, product_id long, quantity int, unit_price decimal(18,2)"
+    d = Decimal
+    first = spark.createDataFrame([(1, 1, 1, 2, d("1.50")), (2, 1, 2, 1, d("3.00")),
+                                   (3, 2, 1, 1, d("2.00")), (21, 25, 1, 1, d("4.00")),
+                                   (30, None, 1, 1, d("1.00")), (None, 3, 1, 1, d("5.00"))],
+                                  schema)
+    path = str(tmp_path / "totals")
+    table = OrderTotalsTable(spark, path, bucket_ids=10)
+    assert table.merge(first, "a")
+    # The second batch adds one line to order 25 and repeats two merged
+    # lines: it reads item buckets 2 and the null one, rewrites order bucket 2.
+    second = spark.createDataFrame([(22, 25, 2, 3, d("1.00")), (21, 25, 1, 1, d("4.00")),
+                                    (None, 3, 1, 1, d("5.00"))], schema)
+    assert table.merge(second, "b")
+    assert not table.merge(second, "b")
+    commit = [c for c in table._commits() if c.version == 2][0]
+    assert commit.order_buckets == [2] and sorted(commit.item_buckets) == [-1, 2]
+    got = {r.order_id: (r.amount, r.line_count) for r in table.read().collect()}
+    assert got == {1: (Decimal("6.00"), 2), 2: (Decimal("2.00"), 1),
+                   3: (Decimal("5.00"), 1), 25: (Decimal("7.00"), 2),
+                   None: (Decimal("1.00"), 1)}
