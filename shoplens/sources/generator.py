@@ -6,8 +6,8 @@ is a hash draw: the first eight hex digits of
 depends only on the seed, the field and the row's key, not on partitioning,
 task retries or the number of executors, and the same seed gives the same shop
 on any cluster. The draws are built-in expressions that DuckDB can reproduce,
-which is how the tests check every generated row (the ``GENERATED_*_SQL``
-texts below).
+which is how the tests check every generated row (``GENERATED_SHOP_SQL``
+below).
 
 What is generated, by default 75 customers, 80 products and 120 orders:
 
@@ -81,8 +81,8 @@ DAYS_BACK = (1, 365)
 HOURS = (8, 22)
 PAYMENT_DELAY_DAYS = (0, 7)
 
-# Rows generated per task, and orders per numbering block: the block table
-# has one row per BLOCK_ROWS orders (160 bytes per million orders to broadcast).
+# Rows generated per task, and orders per numbering block: the broadcast block
+# table has one row per BLOCK_ROWS orders (two rows per million orders).
 ROWS_PER_TASK = 500_000
 BLOCK_ROWS = 500_000
 # Catalogues up to this many products (two columns) are broadcast to the lines.
