@@ -113,7 +113,8 @@ def payment_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(bad_date, F.lit("date")))
     per_order = (checked.select("order_id", F.explode(reasons).alias("reason"))
                  .where(F.col("reason").isNotNull()))
-    unknown = (t.distinct_payments().select("order_id").distinct()
+    unknown = (t.distinct_payments().where(F.col("order_id").isNotNull())
+               .select("order_id").distinct()
                .join(t.order_headers.select("order_id"), "order_id", "left_anti")
                .select("order_id", F.lit("unknown_order").alias("reason")))
     return per_order.unionByName(unknown)
@@ -135,8 +136,9 @@ UNION ALL SELECT order_id, 'amount' FROM c WHERE paid <> due
 UNION ALL SELECT order_id, 'date' FROM c
   WHERE n > 0 AND (order_date IS NULL OR first_paid < order_date
                    OR last_paid > order_date + INTERVAL 7 DAY)
-UNION ALL SELECT DISTINCT order_id, 'unknown_order' FROM dist_payments
-  WHERE order_id NOT IN (SELECT order_id FROM order_headers)
+UNION ALL SELECT DISTINCT order_id, 'unknown_order' FROM dist_payments p
+  WHERE order_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = p.order_id)
 """
 
 

@@ -61,3 +61,19 @@ def test_payment_search_terms(spark, edge_dir):
     assert found("credit_card") == []
     assert found("%") == []
     assert found("") == [1, 2, 3]
+
+
+def test_unknown_orders_skip_payments_without_an_order_id(spark, tmp_path):
+    from tests.fixtures import EDGE_ROWS, write_tables
+    from tests.sqlcheck import assert_same
+    rows = dict(EDGE_ROWS)
+    first = EDGE_ROWS["payments"][0]
+    # Made-up payments: one for an order that does not exist, one without an order id.
+    rows["payments"] = EDGE_ROWS["payments"] + [(90,) + (77,) + first[2:],
+                                                (91,) + (None,) + first[2:]]
+    folder = write_tables(spark, str(tmp_path / "shop"), rows)
+    got = {tuple(r) for r in integrity.payment_mismatches(spark, folder).collect()}
+    assert (77, "unknown_order") in got
+    assert all(order_id is not None for order_id, _ in got)
+    assert_same(integrity.payment_mismatches(spark, folder), folder,
+                integrity.PAYMENT_MISMATCHES_SQL)
