@@ -133,15 +133,18 @@ FROM d
 def refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds with what had been paid on their order up to the refund.
 
-    Positive amounts are summed per order and payment time (same-time
-    payments count together), then run up per order in time over range
-    partitions (``operators.running``), so an order with a great many
-    payments is spread over many tasks. Each refund looks up the running
-    total at its own time with an equi-join; no payment is paired with
-    another.
+    For orders with a refund, positive amounts are summed per order and
+    payment time (same-time payments count together), then run up in time
+    over range partitions (``operators.running``), so an order with a great
+    many payments is spread over many tasks. Each refund looks up the
+    running total at its own time with an equi-join; no payment is paired
+    with another.
     """
     pays = shop(spark, tables_dir).distinct_payments()
-    timed = pays.where(F.col("order_id").isNotNull() & F.col("payment_date").isNotNull())
+    # Only orders with a refund need their running total.
+    refunded = pays.where(F.col("amount") < 0).select("order_id").distinct()
+    timed = pays.where(F.col("order_id").isNotNull() & F.col("payment_date").isNotNull()) \
+        .join(refunded, "order_id", "left_semi")
     per_time = timed.groupBy("order_id", "payment_date").agg(
         F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero_money())
         .alias("paid_then"))
