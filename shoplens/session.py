@@ -9,6 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Streaming state (deduplication keys, running aggregates) grows with every
+# key ever seen; RocksDB keeps it on disk instead of in executor memory.
+ROCKSDB_STATE_STORE = \
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", app_name: str = "shoplens",
@@ -16,7 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "shoplens",
     """A session with the settings the jobs are written for.
 
     Adaptive execution stays on so that shuffle partitions coalesce and skewed
-    join partitions split at run time; the web UI stays off.
+    join partitions split at run time; streaming state lives in RocksDB; the
+    web UI stays off.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -29,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "shoplens",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
