@@ -62,9 +62,15 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
 
 def dense_item_numbering(lines: DataFrame) -> DataFrame:
     """Numbers lines 1..N by order_id then item_id (``seq``), and 1.. within
-    each order (``position``). Input must hold each item_id once."""
-    in_order = Window.partitionBy("order_id").orderBy("item_id")
-    placed = lines.select("item_id", "order_id",
-                          F.row_number().over(in_order).alias("position"))
-    numbered = global_positions(placed, [F.col("order_id"), F.col("item_id")], "seq")
-    return numbered.select("item_id", "order_id", "seq", "position")
+    each order (``position``). Input must hold each item_id once.
+
+    An order's lines are consecutive in ``seq``, so ``position`` is ``seq``
+    minus the order's first ``seq`` plus one; the first ``seq`` is a minimum
+    per order combined map-side, so no order's lines meet in one task."""
+    numbered = global_positions(lines.select("item_id", "order_id"),
+                                [F.col("order_id"), F.col("item_id")], "seq")
+    first = numbered.groupBy(F.col("order_id").alias("_order")).agg(
+        F.min("seq").alias("_first"))
+    joined = numbered.join(first, F.col("order_id").eqNullSafe(F.col("_order")))
+    return joined.select("item_id", "order_id", "seq",
+                         (F.col("seq") - F.col("_first") + 1).cast("int").alias("position"))
