@@ -20,7 +20,7 @@ def test_folding_whole_words_and_exceptions():
 
 
 def test_learned_words_part_the_labels(spark):
-    plain = [(f"alpha beta gamma number {i} of many words", 0) for i in range(60)]
+    plain = [(f"alpha beta gamma you thing copy {i} here", 0) for i in range(60)]
     # Made-up toxic texts, one of them in many near copies with a word of their own.
     toxic = [(f"alpha you {w} thing {i} here", 1) for i in range(20) for w in ("jerkface", "scumbag")]
     copies = [(f"beta you jerkface umbrella copy {i}", 1) for i in range(12)]
