@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 20
 
@@ -139,8 +140,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
         if not batch.num_rows:
             continue
         texts = batch.column(column)
-        ends = np.cumsum([0 if n is None else n for n in
-                          pa.compute.binary_length(texts).to_pylist()])
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
         i = 0
         while i < batch.num_rows:
             before = ends[i - 1] if i else 0
