@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 
 #: From a block's documents and the answers so far, one array for each round, to
 #: distinct sorted keys and their values.
