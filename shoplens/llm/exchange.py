@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
 
 #: From a block's documents and the answers so far, one array for each round, to
@@ -30,6 +30,9 @@ BUCKET_BYTES = 4 << 20
 Ask = Callable[[pa.Table, list[np.ndarray]], tuple[np.ndarray, np.ndarray]]
 #: The same, to the rows that the block returns.
 Finish = Callable[[pa.Table, list[np.ndarray]], pa.Table]
+#: From all keys that reached a bucket, block after block, and their values to an
+#: answer for each. Values may have several columns.
+Resolve = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _ANSWERS = "block long, round int, bucket long, answers binary"
 
@@ -55,9 +58,22 @@ def distinct(keys: np.ndarray, values: np.ndarray | None = None,
     return keys[first], combine.reduceat(values[order], first)
 
 
+def combined(combine: np.ufunc) -> Resolve:
+    """Answers each key with the combined values of all equal keys."""
+
+    def resolve(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        values[order] = np.repeat(combine.reduceat(values[order], first), np.diff(np.append(first, len(keys))))
+        return values
+
+    return resolve
+
+
 class Exchange:
-    """The documents (doc_id, text) of a collection in blocks, and the rounds of
-    questions asked so far. ``combine`` is the ufunc for values of equal keys."""
+    """The documents (doc_id, text) of a collection in blocks, and the answers to
+    the rounds of questions asked so far."""
 
     def __init__(self, docs: DataFrame):
         docs = docs.select("doc_id", "text")
@@ -67,8 +83,10 @@ class Exchange:
         self.answers: DataFrame | None = None
         self.rounds = 0
 
-    def ask(self, ask: Ask, combine: np.ufunc) -> None:
-        """Puts another round of questions, which may build on earlier answers."""
+    def ask(self, ask: Ask, resolve: np.ufunc | Resolve, columns: tuple[int, ...] = ()) -> None:
+        """Puts another round of questions, which may build on earlier answers.
+        Keys have ``columns`` values each, one by default."""
+        resolve = combined(resolve) if isinstance(resolve, np.ufunc) else resolve
         shift, number = np.uint64(64 - self.bits), self.rounds
 
         def send(texts: pa.Table, known: list[np.ndarray]) -> pa.Table:
@@ -81,18 +99,13 @@ class Exchange:
                 "block": pa.array([block] * len(parts), pa.int64()),
                 "bucket": pa.array([int(k[0] >> shift) for k, _ in parts], pa.int64()),
                 "keys": pa.array([pack(np.diff(k, prepend=np.uint64(0)).view(np.int64)) for k, _ in parts], pa.binary()),
-                "values": pa.array([pack(v) for _, v in parts], pa.binary())})
+                "values": pa.array([pack(v.ravel()) for _, v in parts], pa.binary())})
 
         def answer(asked: pa.Table) -> pa.Table:
             keys = [np.cumsum(unpack(k.as_py()).view(np.uint64), dtype=np.uint64) for k in asked.column("keys")]
             ends = np.cumsum([len(k) for k in keys])
-            keys = np.concatenate(keys)
-            values = np.concatenate([unpack(v.as_py()) for v in asked.column("values")])
-            order = np.argsort(keys, kind="stable")
-            keys = keys[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            combined = combine.reduceat(values[order], first)
-            values[order] = np.repeat(combined, np.diff(np.append(first, len(keys))))
+            values = [unpack(v.as_py()).reshape(len(k), *columns) for k, v in zip(keys, asked.column("values"), strict=True)]
+            values = resolve(np.concatenate(keys), np.concatenate(values))
             return pa.table({"block": asked.column("block"), "round": pa.array([number] * len(asked), pa.int32()),
                              "bucket": asked.column("bucket"),
                              "answers": pa.array([pack(v) for v in np.split(values, ends[:-1])], pa.binary())})
