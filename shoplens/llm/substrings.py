@@ -29,6 +29,10 @@ REACH = 96
 INNER = (REACH - 1, LENGTH - GRAM - REACH + 2)
 #: Phrases of a suffix that are compared.
 PHRASES = 4
+#: Phrases only select what to compare in full, so 48 bits name one well enough,
+#: and 32 within a suffix.
+_NAME = np.uint64(0xFFFFFFFFFFFF0000)
+_HALF = np.uint64(32)
 
 
 def _widest(values: np.ndarray, choose: np.ufunc) -> np.ndarray:
@@ -67,7 +71,7 @@ def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     upto = np.zeros(len(starts) + 1, np.int32)
     np.cumsum(starts, out=upto[1:])
     ends = np.append(at[1:], len(data)) if len(at) else at
-    hashes = span_hashes(data, at, ends) | np.uint64(1)
+    hashes = (span_hashes(data, at, ends) | np.uint64(1 << 32)) & _NAME
     last = upto[offsets[1:]] - 1
     hashes[last[upto[offsets[1:]] > upto[offsets[:-1]]]] = 0
     return at, upto, hashes
@@ -80,12 +84,12 @@ def _ask_phrases(texts: pa.Table, _: list[np.ndarray]) -> tuple[np.ndarray, np.n
 
 def _suffixes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases that stand elsewhere too, the keys of the suffixes that start with
-    them, and those suffixes, up to the first phrase that doesn't."""
+    them, and the phrases that follow, up to the first that stands nowhere else."""
     keys = distinct(hashes[hashes > 0])[0]
     shared = np.zeros(len(hashes), bool)
     if len(keys):
         shared = (hashes > 0) & (counts[np.searchsorted(keys, hashes).clip(max=len(keys) - 1)] > 1)
-    row = np.append(np.where(shared, hashes, 0), np.zeros(PHRASES, np.uint64))
+    row = np.append(np.where(shared, hashes >> _HALF, 0), np.zeros(PHRASES, np.uint64))
     at = np.flatnonzero(shared)
     suffixes = np.stack([row[at + k] for k in range(PHRASES)], 1)
     for k in range(1, PHRASES):
@@ -93,8 +97,7 @@ def _suffixes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     rest = np.zeros(len(at), np.uint64)
     for k in range(1, PHRASES):
         rest = mix(rest + suffixes[:, k])
-    half = np.uint64(32)
-    return at, (suffixes[:, 0] >> half << half) | (rest >> half), suffixes
+    return at, (suffixes[:, 0] << _HALF) | (rest >> _HALF), suffixes[:, 1:]
 
 
 def _ask_suffixes(texts: pa.Table, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +107,14 @@ def _ask_suffixes(texts: pa.Table, known: list[np.ndarray]) -> tuple[np.ndarray,
 
 
 def shared_phrases(keys: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """For each suffix how many of its first phrases stand elsewhere too. The last
-    column says how often its block has the suffix. Equal suffixes share all
+    """For each suffix how many of its first phrases stand elsewhere too. The upper
+    half of its key is its first phrase, the columns are the ones that follow, and
+    the last column says how often its block has the suffix. Equal suffixes share all
     phrases; the others share most with a neighbour in a suffix array."""
     _, first, same = np.unique(keys, return_index=True, return_inverse=True)
     often = np.bincount(same, suffixes[:, -1]) > 1
-    rows = np.pad(suffixes[first, :-1].view(np.uint64), ((0, 0), (0, 1)))
+    rows = np.zeros((len(first), PHRASES + 1), np.int64)
+    rows[:, 0], rows[:, 1:-1] = keys[first] >> _HALF, suffixes[first, :-1]
     names = np.unique(rows, return_inverse=True)[1].reshape(-1)
     order = np.array(suffix_order(names.tolist()))
     order = order[order % (PHRASES + 1) == 0] // (PHRASES + 1)
@@ -165,7 +170,7 @@ def _remove(texts: pa.Table, known: list[np.ndarray]) -> pa.Table:
 def _removed(docs: DataFrame, finish, schema: str) -> DataFrame:
     exchange = Exchange(docs)
     exchange.ask(_ask_phrases, np.add)
-    exchange.ask(_ask_suffixes, shared_phrases, (PHRASES + 1,))
+    exchange.ask(_ask_suffixes, shared_phrases, (PHRASES,))
     exchange.ask(_ask_strings, np.add)
     return exchange.finish(finish, schema)
 
