@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
                 summary = (job.__doc__ or "").strip().splitlines()[0] if job.__doc__ else ""
                 print(f"  {job.__name__:40s} {summary}")
         return
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     if args.command == "generate":
         from shoplens.sources.generator import write_generated_shop
 

@@ -176,9 +176,10 @@ def search_payments_view(spark: SparkSession, tables_dir: str,
 
 def search_top_orders_view(spark: SparkSession, tables_dir: str,
                            term: str = SEARCH_TOP_ORDERS_TERM) -> DataFrame:
-    """Search runs after the cut to the top orders; ranks keep their values."""
+    """Search runs after the cut to the top orders; ranks keep their values,
+    and aren't searched."""
     view = top_orders_view(spark, tables_dir)
-    return search_rows(view, term, [_text("rank"), _text("customer_id"), "customer_name",
+    return search_rows(view, term, [_text("customer_id"), "customer_name",
                                     _text("order_id"), "value_text",
                                     _text("number_of_items")]).orderBy("rank")
 
@@ -202,6 +203,6 @@ SEARCH_PAYMENTS_VIEW_SQL = _search_sql(
      "method_text", "amount_text"])
 SEARCH_TOP_ORDERS_VIEW_SQL = _search_sql(
     TOP_ORDERS_VIEW_SQL, SEARCH_TOP_ORDERS_TERM,
-    ["CAST(rank AS VARCHAR)", "CAST(customer_id AS VARCHAR)", "customer_name",
+    ["CAST(customer_id AS VARCHAR)", "customer_name",
      "CAST(order_id AS VARCHAR)", "value_text", "CAST(number_of_items AS VARCHAR)"]) \
     + " ORDER BY rank"

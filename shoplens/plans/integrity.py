@@ -175,7 +175,8 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str,
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     classified.withColumn("status", status).write.mode("overwrite") \
         .partitionBy("status").parquet(target)
-    quarantined = spark.read.parquet(f"{target}/status=quarantine")
+    schema = f"{classified.schema.simpleString()[7:-1].replace(':', ' ')}, status string"
+    quarantined = spark.read.schema(schema).parquet(target).where("status = 'quarantine'")
     return quarantined.select("item_id", "order_id", "product_id", "reason")
 
 

@@ -69,7 +69,7 @@ def revenue_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame
     # One row per method: the grand total is a window over a handful of rows.
     grand = F.sum("revenue").over(Window.partitionBy(F.lit(1)))
     return per_method.select("method", "revenue", "payment_count",
-                             (F.col("revenue").cast("double") / grand.cast("double"))
+                             (F.col("revenue").cast("double") / F.nullif(grand.cast("double"), F.lit(0.0)))
                              .alias("share"))
 
 
@@ -78,7 +78,7 @@ REVENUE_BY_PAYMENT_METHOD_SQL = SETTLED_TABLES_SQL + """
                CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, CAST(count(*) AS BIGINT) AS payment_count
         FROM dist_payments GROUP BY 1)
 SELECT method, revenue, payment_count,
-       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS share
+       CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS share
 FROM m
 """
 

@@ -15,18 +15,18 @@ ROCKSDB_STATE_STORE = \
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", app_name: str = "shoplens",
-                  shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "shoplens",
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution stays on so that shuffle partitions coalesce and skewed
     join partitions split at run time; streaming state lives in RocksDB; the
-    web UI stays off.
+    web UI stays off. Master and shuffle partitions are set only if given, so
+    that those of the cluster hold otherwise.
     """
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions}
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "shoplens",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config(map={k: str(v) for k, v in given.items() if v is not None})
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

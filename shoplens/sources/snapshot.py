@@ -120,8 +120,11 @@ def read_json_snapshot(spark: SparkSession, path: str, dataset: str) -> DataFram
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampNTZType)
                       else f.dataType) for f in schema.fields])
     folder = f"{path}/dataset={dataset}"
-    if listed[0].row_count == 0 or not path_exists(spark, folder):
+    if listed[0].row_count == 0:
         return spark.createDataFrame([], schema)
+    if not path_exists(spark, folder):
+        raise MissingDataset(f"dataset {dataset!r} has {listed[0].row_count} records "
+                             f"in the manifest, but {folder} is gone")
     raw = spark.read.schema(text_schema).option("mode", "FAILFAST").json(folder)
     restored = raw.select(*[
         F.to_timestamp_ntz(F.col(f.name), F.lit(TIMESTAMP_FORMAT)).alias(f.name)

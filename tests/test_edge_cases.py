@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from shoplens.plans import dashboard, integrity, reports
 from shoplens.plans.dashboard import payments_view, search_rows
 
@@ -77,3 +79,20 @@ def test_unknown_orders_skip_payments_without_an_order_id(spark, tmp_path):
     assert all(order_id is not None for order_id, _ in got)
     assert_same(integrity.payment_mismatches(spark, folder), folder,
                 integrity.PAYMENT_MISMATCHES_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_small, tmp_path):
+    from shoplens.streaming.jobs import stream_order_status_counts
+    for name in ("order_headers", "order_lines", "payments", "customers", "products"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3) \
+            .write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = sorted(map(tuple, stream_order_status_counts(spark, str(tmp_path)).collect()), key=str)
+    assert got and got == sorted(map(tuple, stream_order_status_counts(spark, sf_small).collect()), key=str)
+
+
+def test_a_lost_snapshot_dataset_is_an_error(spark, sf_small, tmp_path):
+    from shoplens.sources import snapshot
+    manifest = tmp_path / "lost" / snapshot.MANIFEST
+    spark.createDataFrame([("orders", 5)], "dataset string, row_count long").write.json(str(manifest))
+    with pytest.raises(snapshot.MissingDataset):
+        snapshot.read_json_snapshot(spark, str(tmp_path / "lost"), "orders")
