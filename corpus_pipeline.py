@@ -12,9 +12,20 @@ from pyspark.sql import functions as F
 from shoplens.llm import decontaminate, lines, mixing, simhash, toxicity
 from shoplens.session import fresh_folder
 
+TEXTS_AT_ONCE = 1000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Has Spark hand at most ``TEXTS_AT_ONCE`` texts at once to a Python worker,
+    which holds a batch whole. A smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, TEXTS_AT_ONCE)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents that score as toxic."""
+    short_batches(spark)
     words = toxicity.learned_words(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(toxicity.toxicity("text", words) < toxicity.TOXIC_FROM)
 
@@ -22,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts repeated runs of lines from all places but the first. Documents that
     are nothing but such runs go; ``n_chars`` follows the text."""
+    short_batches(spark)
     was_blank = F.trim(F.coalesce("text", F.lit(""))) == ""
     cut = lines.drop_repeated_lines(docs.withColumn("_was_blank", was_blank))
     left = cut.where(F.col("_was_blank") | F.col("text").rlike("[^ \\t-\\r]")).drop("_was_blank")
@@ -31,6 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group, and
     documents without an id. Repeated rows of a kept document stay."""
+    short_batches(spark)
     groups = simhash.near_duplicates(docs)
     extra = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
@@ -38,6 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents that hold benchmark items."""
+    short_batches(spark)
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
