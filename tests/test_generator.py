@@ -51,7 +51,7 @@ def test_value_domains(shop):
         assert 200 <= int(area) <= 999 and 200 <= int(exchange) <= 999
         assert 1000 <= int(line) <= 9999
         assert c.city in gen.CITIES
-    bands = {c: (lo, hi) for c, lo, hi in gen.CATEGORY_PRICE_BANDS}
+    bands = {c: (lo, hi) for c, lo, hi in gen.PRICE_BANDS}
     prices = {}
     for p in shop["products"].collect():
         adjective, noun = p.product_name.split(" ")
