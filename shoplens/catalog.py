@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (approximate, baskets, customers, dashboard, identity, integrity,
-                            models, payments, reports, sales)
-from shoplens.sources import snapshot, warehouse
+from shoplens.plans import (approximate, baskets, customers, dashboard, fulfilment, identity,
+                            integrity, models, payments, refunds, reports, sales)
+from shoplens.sources import csv_files, snapshot, warehouse
 from shoplens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -38,7 +38,9 @@ GROUPS: dict[str, list[Job]] = {
                  payments.revenue_by_payment_method, payments.payment_method_by_month,
                  payments.running_revenue_by_day, payments.refund_report, payments.late_payments,
                  payments.payment_delay_distribution, payments.cancelled_order_payments,
-                 payments.orders_without_payment],
+                 payments.orders_without_payment, refunds.refund_rate_by_product,
+                 refunds.refund_reconciliation, refunds.month_end_receivables],
+    "fulfilment": [fulfilment.order_fulfilment_times, fulfilment.order_backlog_by_day],
     "customers": [customers.customer_lifetime_value, customers.top_customers_by_value,
                   customers.customers_without_orders, customers.new_vs_returning_by_month,
                   customers.cohort_retention, customers.customer_order_sequence,
@@ -60,11 +62,12 @@ GROUPS: dict[str, list[Job]] = {
                models.payment_anomaly_scores],
     "warehouse": [warehouse.load_shop_warehouse, warehouse.append_shop_batch,
                   warehouse.verify_table_counts, snapshot.export_json_snapshot,
-                  snapshot.read_json_snapshot_top_orders],
+                  snapshot.read_json_snapshot_top_orders,
+                  csv_files.exchange_csv_files],
     "streaming": [streams.stream_revenue_by_day, streams.stream_payment_dedup,
                   streams.stream_order_status_counts, streams.stream_order_totals,
                   streams.stream_order_payment_match, streams.stream_orders_per_hour,
-                  streams.stream_customer_order_sessions],
+                  streams.stream_customer_order_sessions, streams.stream_current_order_status],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in GROUPS.values() for job in group}

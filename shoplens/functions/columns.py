@@ -54,7 +54,9 @@ def total_text(c: str | Column) -> Column:
 
 
 def timestamp_text(c: str | Column) -> Column:
-    return F.date_format(col(c), "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` of a timestamp without time zone, the same in
+    every session time zone."""
+    return F.substring(col(c).cast("string"), 1, 19)
 
 
 def month_of(c: str | Column) -> Column:

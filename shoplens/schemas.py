@@ -1,4 +1,4 @@
-"""Declared schemas, keys and foreign keys of the five shop tables."""
+"""Declared schemas, keys and foreign keys of the shop tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,27 @@ PAYMENTS = T.StructType([
     T.StructField("amount", MONEY),
 ])
 
-# The five tables, parents before children (the order loads must follow).
+STATUS_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+])
+
+REFUNDS = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("reversed_payment_id", T.LongType()),
+])
+
+REFUND_LINES = T.StructType([
+    T.StructField("refund_line_id", T.LongType()),
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("amount", MONEY),
+])
+
+# The five tables of the warehouse, parents before children (the order loads must follow).
 TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "products": PRODUCTS,
@@ -54,6 +74,13 @@ TABLES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
 }
 
+# What happened to orders and payments afterwards; only some jobs read these.
+FOLLOW_UP_TABLES: dict[str, T.StructType] = {
+    "status_changes": STATUS_CHANGES,
+    "refunds": REFUNDS,
+    "refund_lines": REFUND_LINES,
+}
+
 # Primary key of each table: its first column.
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in TABLES.items()}
 

@@ -1,53 +1,83 @@
 """CSV exchange files: one headed, comma-separated file set per table.
 
-The shop's exports arrive as CSV with a header line, timestamps as
-``yyyy-MM-dd HH:mm:ss`` and money with two decimals. Reading binds columns by
-name (a reordered file is not silently mislabelled) and fails on malformed
-values; writing keeps leading and trailing spaces of text values.
+Files are UTF-8 with a header line, timestamps as ``yyyy-MM-dd HH:mm:ss`` (and a
+fraction only where there is one) and money with two decimals. Text is quoted where needed,
+so white space, commas, quotes and line breaks survive; null is an unquoted empty
+field and empty text a quoted one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.combine import one_row
+from shoplens.schemas import TABLES
+from shoplens.session import fresh_folder
+from shoplens.sources.shop_tables import read_shop_table
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Stands for a quoted empty field while a file is read; not a text of its own.
+_EMPTY = "\ufdd0"
+_TEXT_OPTIONS = {"header": True, "escape": '"', "encoding": "UTF-8",
+                 "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
+             line_breaks: bool = True) -> DataFrame:
     """Reads headed CSV with ``schema``.
 
     Every column is read as text and cast by name, so the header decides
-    which value goes where; a missing column or a value that does not parse
-    raises an error instead of becoming null.
+    which value goes where; a missing or undeclared column or a value that does
+    not parse raises an error instead of becoming null. With ``line_breaks``,
+    quoted text may hold some, and one task reads a whole file; without, large
+    files are split.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(F.to_timestamp_ntz(c, F.lit(TIMESTAMP_FORMAT)).alias(f.name))
-        else:
-            # ANSI casts raise on malformed text.
-            cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    raw = spark.read.options(**_TEXT_OPTIONS, mode="FAILFAST", emptyValue=_EMPTY,
+                             multiLine=line_breaks).csv(path)
+    if sorted(raw.columns) != sorted(schema.names):
+        raise ValueError(f"{path}: has columns {raw.columns}, declared are {schema.names}")
+    texts = {c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in raw.columns}
+    # Casts raise on malformed text.
+    return raw.select(*[texts[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrites ``path`` with headed UTF-8 CSV; timestamps as
-    ``yyyy-MM-dd HH:mm:ss``, decimals with their scale, nulls empty."""
-    out = df.select(*[
-        F.date_format(F.col(f.name), TIMESTAMP_FORMAT).alias(f.name)
-        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(f.name)
-        for f in df.schema.fields])
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").csv(path))
+    """Overwrites ``path`` with headed UTF-8 CSV."""
+    df.select(*[F.col(c).cast("string") for c in df.columns]).write.mode("overwrite") \
+        .options(**_TEXT_OPTIONS).csv(path)
+
+
+def _contents(rows: DataFrame, count_name: str) -> DataFrame:
+    """One row: the number of rows, of nulls and of characters of all texts."""
+    nulls = sum((F.count(F.lit(1)) - F.count(c) for c in rows.columns), F.lit(0))
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    length = sum((F.coalesce(F.sum(F.length(c)), F.lit(0)) for c in texts), F.lit(0))
+    return rows.agg(F.count(F.lit(1)).alias(count_name), nulls.cast("long").alias("null_values"),
+                    length.cast("long").alias("text_length"))
+
+
+def exchange_csv_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the five shop tables as CSV and loads them back. Returns per table
+    the rows written and read, and the nulls and characters read back."""
+    target = folder or fresh_folder(spark, "csv")
+    parts = []
+    for name, schema in TABLES.items():
+        stored = read_shop_table(spark, tables_dir, name)
+        csv_sink(stored, f"{target}/{name}")
+        written = stored.agg(F.count(F.lit(1)).alias("rows_written"))
+        back = _contents(csv_scan(spark, f"{target}/{name}", schema), "rows_read")
+        parts.append(one_row([written, back]).select(
+            F.lit(name).alias("table_name"), "rows_written", "rows_read", "null_values", "text_length"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+EXCHANGE_CSV_FILES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS rows_written, count(*) AS rows_read,
+           CAST({' + '.join(f'count(*) - count({c})' for c in schema.names)} AS BIGINT) AS null_values,
+           CAST({' + '.join(['0'] + [f'coalesce(sum(length({f.name})), 0)' for f in schema.fields
+                                     if isinstance(f.dataType, T.StringType)])} AS BIGINT) AS text_length
+    FROM {name}""" for name, schema in TABLES.items())

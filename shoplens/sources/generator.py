@@ -29,6 +29,9 @@ Lines are exploded from the orders; their dense numbering needs per-block line
 counts (one row per ``block_rows`` orders, broadcast) and a running count
 inside each block (a shuffle of the two-column order table, one block per
 task). Spark picks the join that prices the lines by the catalogue's size.
+Payments are a per-order sum of the lines, which lie next to each other, so that
+partial aggregation leaves one row per order before the shuffle. The order date is
+computed again from the order id instead of joined.
 """
 
 from __future__ import annotations

@@ -104,7 +104,7 @@ def load_shop_warehouse(spark: SparkSession, tables_dir: str,
     from the declared schema fails the job before any table is replaced.
     """
     target = warehouse or fresh_folder(spark, "warehouse")
-    raws = {name: read_shop_table(spark, tables_dir, name) for name in TABLES}
+    raws = {name: read_shop_table(spark, tables_dir, name, exact=True) for name in TABLES}
     create_tables(spark, target)
     staging = f"{target}/staging/{uuid.uuid4().hex[:12]}"
     read_counts = {}
@@ -161,7 +161,7 @@ def append_shop_batch(spark: SparkSession, tables_dir: str,
     recorded once. Loaded rows are never changed.
     """
     target = warehouse or fresh_folder(spark, "warehouse")
-    batches = {name: read_shop_table(spark, tables_dir, name) for name in TABLES}
+    batches = {name: read_shop_table(spark, tables_dir, name, exact=True) for name in TABLES}
     create_tables(spark, target)
     staging = f"{target}/staging/{uuid.uuid4().hex[:12]}"
     for name, batch in batches.items():

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from shoplens.functions.columns import clean_text, day_of, line_value, total, zero_money
 from shoplens.operators.sessions import gap_sessions
 from shoplens.plans.customers import CUSTOMER_ORDER_SESSIONS_SQL, SESSION_GAP
-from shoplens.schemas import ORDER_HEADERS, ORDER_LINES, PAYMENTS, TOTAL
+from shoplens.schemas import ORDER_HEADERS, ORDER_LINES, PAYMENTS, STATUS_CHANGES, TOTAL
 from shoplens.streaming.common import (StreamSource, change_log_writer, latest_rows,
                                        read_stream, run_until_caught_up, state_folder)
 
@@ -278,3 +278,38 @@ def stream_customer_order_sessions(spark: SparkSession, tables_dir: str) -> Data
 
 # The batch report's statement: a stream must give the same sessions.
 STREAM_CUSTOMER_ORDER_SESSIONS_SQL = CUSTOMER_ORDER_SESSIONS_SQL
+
+
+CURRENT_STATUS = T.StructType([T.StructField("order_id", T.LongType()),
+                               T.StructField("order_status", T.StringType()),
+                               T.StructField("since", T.TimestampNTZType()),
+                               T.StructField("changes", T.LongType())])
+
+
+def stream_current_order_status_from(spark: SparkSession, source: StreamSource,
+                                     state_dir: str | None = None) -> DataFrame:
+    """Each order's latest status by time of change, then change id, from a stream
+    of status changes; a late row with an older time replaces nothing."""
+    state = state_folder(spark, "current-status", state_dir)
+    changes = read_stream(spark, source, STATUS_CHANGES) \
+        .where("order_status is not null and changed_at is not null").dropDuplicates(["change_id"])
+    latest = changes.groupBy("order_id").agg(
+        F.max(F.struct("changed_at", "change_id", clean_text("order_status").alias("status"))).alias("last"),
+        F.count(F.lit(1)).alias("changes"))
+    current = latest.select("order_id", F.col("last.status").alias("order_status"),
+                            F.col("last.changed_at").alias("since"), "changes")
+    run_until_caught_up(current.writeStream.outputMode("update")
+                        .foreachBatch(change_log_writer(f"{state}/current")), f"{state}/checkpoint")
+    return latest_rows(spark, f"{state}/current", CURRENT_STATUS, ["order_id"])
+
+
+def stream_current_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's current status from the status changes read as a stream."""
+    return stream_current_order_status_from(spark, StreamSource.table(tables_dir, "status_changes"))
+
+
+STREAM_CURRENT_ORDER_STATUS_SQL = """
+SELECT order_id, arg_max(lower(trim(order_status)), (changed_at, change_id)) AS order_status,
+       max(changed_at) AS since, count(DISTINCT change_id) AS changes
+FROM status_changes WHERE order_status IS NOT NULL AND changed_at IS NOT NULL GROUP BY 1
+"""

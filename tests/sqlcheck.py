@@ -9,14 +9,16 @@ import os
 
 import duckdb
 
-SHOP_TABLES = ["customers", "products", "order_headers", "order_lines", "payments"]
+SHOP_TABLES = ["customers", "products", "order_headers", "order_lines", "payments",
+               "status_changes", "refunds", "refund_lines"]
 
 
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     for name in SHOP_TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
