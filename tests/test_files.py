@@ -6,7 +6,9 @@ from shoplens.plans import reports
 from shoplens.schemas import TABLES
 from shoplens.sources import snapshot
 from shoplens.sources.csv_files import csv_scan, csv_sink
-from shoplens.sources.shop_tables import read_shop_table
+from shoplens.sources.shop_tables import SchemaMismatch, read_shop_table
+from shoplens.sources.warehouse import load_shop_warehouse
+from tests.fixtures import write_tables
 
 
 def test_snapshot_round_trip(spark, sf_small, tmp_path):
@@ -47,3 +49,22 @@ def test_csv_binds_by_name(spark, edge_dir, tmp_path):
     csv_sink(df.select("price", "category", "product_name", "product_id"), path)
     back = csv_scan(spark, path, TABLES["products"])
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_csv_keeps_odd_text_apart(spark, tmp_path):
+    # Made-up names with everything that could break a CSV field.
+    names = [None, "", " ", " outer ", "a,b", 'say "x"', '"', "\\", "a\\\"b", "line\nbreak", "cr\r\nlf", "Zoë 漢字", "#x"]
+    rows = [(i, name, None, "", name) for i, name in enumerate(names)]
+    df = spark.createDataFrame(rows, TABLES["customers"])
+    csv_sink(df, str(tmp_path / "odd"))
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "odd"), TABLES["customers"]).collect())) == rows
+    with pytest.raises(ValueError, match="declared"):
+        csv_scan(spark, str(tmp_path / "odd"), TABLES["products"])
+
+
+def test_load_fails_on_an_undeclared_column(spark, edge_dir, tmp_path):
+    folder = write_tables(spark, str(tmp_path), skip=("products",))
+    read_shop_table(spark, edge_dir, "products").selectExpr("*", "1 AS extra") \
+        .write.parquet(f"{folder}/products.parquet")
+    with pytest.raises(SchemaMismatch, match="undeclared column extra"):
+        load_shop_warehouse(spark, folder, str(tmp_path / "warehouse"))
