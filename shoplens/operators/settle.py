@@ -37,14 +37,6 @@ def settled(df: DataFrame, key: str) -> DataFrame:
             .select(key, *[F.col("_lo")[c].alias(c) for c in others]))
 
 
-def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys that carry two or more distinct rows (one column, ``key``)."""
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in others])
-    grouped = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return grouped.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key)
-
-
 # DuckDB text of the same settling, as a WITH-list prefix for SQL checks:
 # dist_<table> holds identical repeats once, settled_<table> also leaves out
 # keys whose rows differ.

@@ -113,8 +113,7 @@ def payment_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(bad_date, F.lit("date")))
     per_order = (checked.select("order_id", F.explode(reasons).alias("reason"))
                  .where(F.col("reason").isNotNull()))
-    unknown = (t.distinct_payments().where(F.col("order_id").isNotNull())
-               .select("order_id").distinct()
+    unknown = (t.payments.where(F.col("order_id").isNotNull()).select("order_id").distinct()
                .join(t.order_headers.select("order_id"), "order_id", "left_anti")
                .select("order_id", F.lit("unknown_order").alias("reason")))
     return per_order.unionByName(unknown)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.columns import timestamp_text
 from shoplens.operators import orders as ops
 from shoplens.operators.settle import SETTLED_TABLES_SQL
 from shoplens.plans.common import shop
@@ -54,7 +55,7 @@ def _as_json(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            c = F.date_format(c, TIMESTAMP_FORMAT)
+            c = timestamp_text(c)
         fields.append(c.alias(f.name))
     return df.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from shoplens.functions.columns import timestamp_text
 from shoplens.plans import dashboard, integrity, reports
 from shoplens.plans.dashboard import payments_view, search_rows
 
@@ -96,3 +97,14 @@ def test_a_lost_snapshot_dataset_is_an_error(spark, sf_small, tmp_path):
     spark.createDataFrame([("orders", 5)], "dataset string, row_count long").write.json(str(manifest))
     with pytest.raises(snapshot.MissingDataset):
         snapshot.read_json_snapshot(spark, str(tmp_path / "lost"), "orders")
+
+
+def test_timestamp_text_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Clocks there skip this hour.
+        row = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:30:00' AS t").select(timestamp_text("t")).first()
+        assert row[0] == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
