@@ -10,9 +10,9 @@ needed. Positions alone in their class drop out, and the doubling ends when none
 is left, which is when the longest repeated run is covered.
 
 In each class the earliest position, by document id and then by line, is the
-original. The lines of the others are deleted if they have ``MIN_WORDS`` words
-together. So a repeated run of twice as many words always goes, and one with
-fewer never does.
+original. The lines of the others are deleted, however short they are: short lines
+repeated all over a source are boilerplate as well. ``min_words`` spares runs with
+fewer words.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql.types import StringType
 
 from shoplens.session import ensure_checkpoint_dir
 
-#: Words that a repeated run of 1, 2, 4 ... lines needs to be deleted.
-MIN_WORDS = 10
+#: Words that a repeated run needs to be deleted; every line that isn't blank has one.
+MIN_WORDS = 1
 
 _PLACE = ("doc_id", "text_hash", "line")
 

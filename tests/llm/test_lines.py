@@ -39,6 +39,12 @@ def test_rest_of_the_text_columns_and_repeated_rows_stay(spark):
         [rows[0], (2, "short\r\n\n b", "y"), (2, "short\r\n\n b", "y"), rows[3], (3, "", "z"), rows[5]], key=str)
 
 
+def test_short_lines_stay_only_in_their_first_place(spark, save):
+    rows = [(1, "Read more\nfirst"), (2, "second\nRead more"), (3, "Read more\n\nthird\nRead more")]
+    got = documents_without_repeated_lines(spark, save(documents=(rows, "doc_id long, text string"))).collect()
+    assert sorted(map(tuple, got)) == [(1, "Read more\nfirst", 2), (2, "second", 1), (3, "\nthird", 1)]
+
+
 def test_no_documents(spark, save):
     folder = save(documents=([], "doc_id long, text string"))
     assert documents_without_repeated_lines(spark, folder).count() == 0

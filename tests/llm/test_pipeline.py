@@ -4,6 +4,10 @@ from shoplens.llm.toxicity import learned_words
 
 def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
+    # Made up for this test: two long texts that differ in one word, all in one line.
+    words = [f"word{i}" for i in range(5000)]
+    close = [(10**6 + i, " ".join([*words, end]), "en", "made up", 0) for i, end in enumerate(["one", "two"])]
+    docs = docs.unionByName(spark.createDataFrame(close, "doc_id long, text string, lang string, source string, n_chars long"))
     toxic = {r.doc_id for r in spark.read.parquet(f"{sf_medium}/labels.parquet").where("toxic = 1").collect()}
     assert learned_words(docs, spark.read.parquet(f"{sf_medium}/labels.parquet")).weights
     before = {r.doc_id for r in docs.collect()}
@@ -14,6 +18,8 @@ def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, sf_medium):
         assert kept < before and len(kept) > 0.75 * len(before), name
         if name == "toxicity":
             assert len(toxic & kept) < 0.5 * len(toxic) and len(before - kept - toxic) < 0.1 * len(before)
+        if name == "near duplicates":
+            assert 10**6 in before & kept and 10**6 + 1 in before - kept
         before = kept
 
 
