@@ -1,18 +1,16 @@
 """Deletes runs of lines that stand earlier in the collection too.
 
-Each document is a sequence of lines; blank ones don't count. Prefix doubling
-sorts all positions into classes: at first positions with equal lines share a
-class, then those whose next 2, 4, 8 ... lines are equal, as the class of 2n
-lines is named by the classes of its two halves. These classes are the intervals
-of a suffix array whose positions agree in that many lines; only equality is
-asked of them, so a 64-bit name takes the place of a rank and no global sort is
-needed. Positions alone in their class drop out, and the doubling ends when none
-is left, which is when the longest repeated run is covered.
-
-In each class the earliest position, by document id and then by line, is the
-original. The lines of the others are deleted, however short they are: short lines
-repeated all over a source are boilerplate as well. ``min_words`` spares runs with
-fewer words.
+Each document is a sequence of lines; blank ones don't count. A run of lines is
+deleted if the same lines follow each other at an earlier place, by document id
+and then by line, however short they are: short lines repeated all over a source
+are boilerplate as well. ``min_words`` spares runs that have fewer words in full
+length.
+
+Not every run has to be looked up for that. Each part of a repeated run is
+repeated too, and parts with just enough words cover it: the shortest ones that
+start at each line, and the shortest ones that end at each line. As every line has
+a word, they have at most ``min_words`` lines, so one grouping of them by hash
+finds what all repeated runs of any length cover.
 """
 
 from __future__ import annotations
@@ -25,12 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shoplens.session import ensure_checkpoint_dir
-
 #: Words that a repeated run needs to be deleted; every line that isn't blank has one.
 MIN_WORDS = 1
 
-_PLACE = ("doc_id", "text_hash", "line")
+_RUN = ("doc_id", "text_hash", "line", "lines")
 
 
 def _filled(text: str | Column) -> Column:
@@ -38,36 +34,31 @@ def _filled(text: str | Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line, name, words): the lines that aren't blank,
-    numbered from 0. The hash keeps texts apart that share a document id."""
-    lines = docs.where("doc_id is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_filled("text")).alias("line", "content"))
-    return lines.select(*_PLACE, F.xxhash64("content").alias("name"),
-                        F.size(F.split(F.trim("content"), "[ \\t-\\r]+")).alias("words"))
+def short_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, text_hash, line, lines, name): the shortest runs of ``min_words``
+    words from each line on and up to each line, by first line, from 0, and number
+    of lines. Equal runs have equal names. The hash keeps texts apart that share a
+    document id."""
+    most = max(min_words, 1)
+    content = F.transform(_filled("text"), lambda line: F.struct(
+        F.xxhash64(line).alias("name"), F.size(F.split(F.trim(line), "[ \\t-\\r]+")).alias("words")))
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), content.alias("all"))
+    ahead = texts.select("doc_id", "text_hash", F.posexplode(
+        F.transform("all", lambda _, i: F.slice("all", i + 1, most))).alias("line", "ahead"))
+    runs = ahead.select("*", F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("lines")) \
+        .withColumn("run", F.slice("ahead", 1, F.col("lines"))) \
+        .withColumn("words", F.aggregate("run.words", F.lit(0), lambda a, b: a + b))
+    spare = F.greatest(F.col("run")[0]["words"], F.element_at("run", -1)["words"])
+    return runs.where((F.col("words") >= most) & (F.col("words") - spare < most)) \
+        .select(*_RUN, F.xxhash64("run.name").alias("name"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_hash, line, lines): runs to delete. Longer repeated runs
     come as several runs that overlap."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    places, size, found = numbered_lines(docs), 1, None
-    while True:
-        classes = places.groupBy("name").agg(F.min(F.struct(*_PLACE)).alias("first"),
-                                             F.max(F.struct(*_PLACE)).alias("last"))
-        shared = places.join(classes.where("first < last").drop("last"), "name") \
-            .withColumn("later", F.struct(*_PLACE) > F.col("first")).drop("first").checkpoint(eager=True)
-        runs = shared.where(F.col("later") & (F.col("words") >= min_words)) \
-            .select(*_PLACE, F.lit(size).alias("lines"))
-        found = runs if found is None else found.unionByName(runs)
-        if shared.isEmpty():
-            return found
-        after = shared.select("doc_id", "text_hash", (F.col("line") - size).alias("line"),
-                              F.col("name").alias("next_name"), F.col("words").alias("next_words")).distinct()
-        places = shared.join(after, list(_PLACE)).select(
-            *_PLACE, F.xxhash64("name", "next_name").alias("name"),
-            (F.col("words") + F.col("next_words")).alias("words"))
-        size *= 2
+    runs = short_runs(docs, min_words)
+    originals = runs.groupBy("name").agg(F.min(F.struct(*_RUN)).alias("first")).select("first.*")
+    return runs.drop("name").join(originals, list(_RUN), "left_anti")
 
 
 _BLANK = re.compile(r"[ \t-\r]*", re.ASCII)

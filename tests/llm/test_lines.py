@@ -4,7 +4,7 @@ from shoplens.llm.lines import documents_without_repeated_lines, drop_repeated_l
 
 
 def plain(docs, least):
-    """Tries every run of 1, 2, 4 ... lines against every earlier place."""
+    """Tries every run of any length against every earlier place."""
     lines = {i: [x for x in (t or "").split("\n") if x.strip(" \t\n\r\x0b\x0c")] for i, t in docs}
     out, size = {i: set() for i in lines}, 1
     while size <= max(map(len, lines.values())):
@@ -15,7 +15,7 @@ def plain(docs, least):
                 if run in seen and sum(len(x.split()) for x in run) >= least:
                     out[i].update(range(k, k + size))
                 seen.add(run)
-        size *= 2
+        size += 1
     return {i: [x for k, x in enumerate(lines[i]) if k not in out[i]] for i in lines}
 
 
@@ -39,6 +39,13 @@ def test_rest_of_the_text_columns_and_repeated_rows_stay(spark):
         [rows[0], (2, "short\r\n\n b", "y"), (2, "short\r\n\n b", "y"), rows[3], (3, "", "z"), rows[5]], key=str)
 
 
+def test_runs_of_three_lines_count_in_full(spark):
+    run = "a b\nc d\ne f"
+    docs = spark.createDataFrame([(1, run), (2, f"x\n{run}\ny"), (3, "c d\ne f")], "doc_id long, text string")
+    got = drop_repeated_lines(docs, 6).collect()
+    assert sorted(map(tuple, got)) == [(1, run), (2, "x\ny"), (3, "c d\ne f")]
+
+
 def test_short_lines_stay_only_in_their_first_place(spark, save):
     rows = [(1, "Read more\nfirst"), (2, "second\nRead more"), (3, "Read more\n\nthird\nRead more")]
     got = documents_without_repeated_lines(spark, save(documents=(rows, "doc_id long, text string"))).collect()
