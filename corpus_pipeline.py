@@ -13,6 +13,8 @@ from shoplens.llm import decontaminate, lines, mixing, simhash, toxicity
 from shoplens.session import fresh_folder
 
 TEXTS_AT_ONCE = 1000
+#: Puts documents without an id behind all others.
+LAST_ID = 2**63 - 1
 
 
 def short_batches(spark: SparkSession) -> None:
@@ -32,21 +34,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts repeated runs of lines from all places but the first. Documents that
-    are nothing but such runs go; ``n_chars`` follows the text."""
+    are nothing but such runs go; ``n_chars`` follows the text. Documents without
+    an id come last, told apart by their texts."""
     short_batches(spark)
     was_blank = F.trim(F.coalesce("text", F.lit(""))) == ""
-    cut = lines.drop_repeated_lines(docs.withColumn("_was_blank", was_blank))
+    placed = docs.withColumns({"_was_blank": was_blank, "_id": F.col("doc_id"),
+                               "doc_id": F.coalesce("doc_id", F.lit(LAST_ID))})
+    cut = lines.drop_repeated_lines(placed).withColumn("doc_id", F.col("_id"))
     left = cut.where(F.col("_was_blank") | F.col("text").rlike("[^ \\t-\\r]")).drop("_was_blank")
     return left.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, and
-    documents without an id. Repeated rows of a kept document stay."""
+    """Keeps one row of each near-duplicate group: one with the smallest id, or
+    one without if none has an id. Equal rows count as copies too."""
     short_batches(spark)
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    # A hash passes over nulls, so it takes in where they are.
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns]))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    named = groups.join(rows.select("_row", "doc_id").distinct(), "_row").checkpoint()
+    kept = named.groupBy("group").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "copies")).alias("kept")).select("kept.*").checkpoint()
+    repeated = kept.where("copies > 1").select("_row")
+    extra = named.join(kept, "_row", "left_anti").select("_row").unionByName(repeated)
+    left = rows.join(extra, "_row", "left_anti")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

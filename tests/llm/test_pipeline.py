@@ -30,3 +30,19 @@ def test_odd_rows_pass_through(spark, save):
                   labels=([], "doc_id long, quality int, toxic int"), benchmark=([], "item_id long, text string"))
     got = [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()]
     assert sorted(got, key=str) == [1, 3, None]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, save):
+    same, other, lone = ("".join(f"{w}{i} " for i in range(50)) for w in "abc")
+    rows = [(None, same, "en"), (None, same, "de"), (None, same, "de"), (7, other, "en"), (7, other, "en"),
+            (7, other, None), (9, other, "en"), (None, other, "en"), (5, lone, "en"), (5, lone, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == [(5, lone), (7, other), (None, same)]
+
+
+def test_lines_of_documents_without_id_are_compared(spark):
+    rows = [(None, "shared\nown", 10), (3, "shared\nfirst", 12), (None, "shared", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == [(3, "shared\nfirst", 12), (None, "own", 3)]
