@@ -1,18 +1,14 @@
-"""The shop warehouse: five Parquet tables kept in one folder, loaded by full
-refresh or appended to batch by batch, plus a quarantine of rows that could
-not be loaded.
+"""The shop warehouse: a catalog database whose tables answer to SQL by name.
 
-Layout of a warehouse folder::
+``customers``, ``products``, ``orders``, ``order_items`` and ``payments`` hold the loaded
+rows, ``<table>_quarantine`` those that could not be loaded, with the reason.
 
-    <warehouse>/<table>/                 loaded rows, declared schema
-    <warehouse>/quarantine/<table>/      rejected rows plus ``reason``
-    <warehouse>/staging/<run>/<table>/   one run's classified rows
-
-Every run first writes its classified rows to a staging folder of its own
-(one job per table, so the input is read once); tables are published from
-the staging folder only after every table has been staged, parents before
-children. A failure before publishing leaves the warehouse untouched, and a
-rerun on the same input publishes the same rows.
+Each of them is a view. The rows lie in ``<table>_loads``, one partition for each load,
+and the view ``published`` lists the loads that each table is made of. A job writes all
+its rows first and then replaces that one view. So readers see all tables as they were or
+all as they will be, a job that stops changes nothing, and a rerun starts afresh. Spark
+reads only the partitions of the listed loads. Loads that are no longer listed stay until
+someone drops their partitions. One job may write to a warehouse at a time.
 """
 
 from __future__ import annotations
@@ -22,9 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplens.operators.combine import one_row
 from shoplens.schemas import KEYS, TABLES
 from shoplens.session import fresh_folder
 from shoplens.sources.files import path_exists
@@ -33,37 +27,85 @@ from shoplens.sources.shop_tables import read_shop_table, table_path
 CONFLICT = "conflicting_key"
 EXISTING_CONFLICT = "conflicts_with_loaded_row"
 
-COUNTS_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
+#: Names in SQL of the raw tables, parents before children.
+SQL_NAMES = {"customers": "customers", "products": "products", "order_headers": "orders",
+             "order_lines": "order_items", "payments": "payments"}
+
+#: What becomes of a row: it is loaded, rejected, rejected as it was before, or skipped
+#: because it is loaded already.
+LOAD, QUARANTINE, KNOWN, SKIP = "load", "quarantine", "known", "skip"
+
+
+def loaded_view(database: str, name: str) -> str:
+    return f"{database}.{SQL_NAMES[name]}"
+
+
+def quarantine_view(database: str, name: str) -> str:
+    return f"{database}.{SQL_NAMES[name]}_quarantine"
 
 
-def warehouse_table(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
+def _stored(database: str, name: str) -> str:
+    return f"{database}.{SQL_NAMES[name]}_loads"
 
 
-def quarantine_table(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/quarantine/{name}"
+def _views(database: str) -> list[str]:
+    return [view(database, name) for name in TABLES for view in (loaded_view, quarantine_view)]
 
 
-def _quarantine_schema(name: str) -> T.StructType:
-    return T.StructType(TABLES[name].fields + [T.StructField("reason", T.StringType())])
+def _listing(database: str, loads: dict[str, list[str]]) -> str:
+    """Query of one row that lists the loads of each view."""
+    lists = ", ".join(f"cast(array({', '.join(map(repr, loads.get(v, [])))}) AS array<string>) AS {v.split('.')[-1]}"
+                      for v in _views(database))
+    return f"SELECT {lists}"
 
 
-def create_tables(spark: SparkSession, warehouse: str) -> None:
-    """Creates the five tables and their quarantine tables if absent; tables
+def create_tables(spark: SparkSession, database: str, folder: str | None = None) -> None:
+    """Creates the database, in ``folder`` if given, and its tables if absent; those
     that exist are left as they are."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION '{folder}'" if folder else ""))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.published AS {_listing(database, {})}")
     for name, schema in TABLES.items():
-        for path, sch in ((warehouse_table(warehouse, name), schema),
-                          (quarantine_table(warehouse, name), _quarantine_schema(name))):
-            if not path_exists(spark, path):
-                spark.createDataFrame([], sch).write.mode("errorifexists").parquet(path)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_stored(database, name)} ({columns}, reason string, "
+                  "load string, status string) USING parquet PARTITIONED BY (load, status)")
+        for view, status, more in ((loaded_view, LOAD, ""), (quarantine_view, QUARANTINE, ", reason")):
+            title = view(database, name)
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {title} AS SELECT {', '.join(schema.names)}{more} "
+                      f"FROM {_stored(database, name)} WHERE status = '{status}' AND "
+                      f"array_contains((SELECT {title.split('.')[-1]} FROM {database}.published), load)")
 
 
-def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(warehouse_table(warehouse, name))
+def new_warehouse(spark: SparkSession) -> str:
+    """Creates an empty warehouse under the work folder and returns its name."""
+    database = f"shop_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database, fresh_folder(spark, "warehouse"))
+    return database
 
 
-def read_quarantine(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.schema(_quarantine_schema(name)).parquet(quarantine_table(warehouse, name))
+def write_load(spark: SparkSession, database: str, rows: dict[str, DataFrame]) -> str:
+    """Stores rows of several tables, which have a ``reason`` and a ``status`` beside
+    the declared columns, as a new load. Nobody sees it before it is published."""
+    load = uuid.uuid4().hex[:12]
+    for name in (n for n in TABLES if n in rows):
+        rows[name].select(*TABLES[name].names, "reason", F.lit(load).alias("load"), "status") \
+            .write.insertInto(_stored(database, name))
+    return load
+
+
+def publish(spark: SparkSession, database: str, load: str, replaced: list[str], extended: list[str] = ()) -> None:
+    """Makes a load the whole contents of the ``replaced`` views and adds it to those of
+    the ``extended`` ones, in one step. All other views stay as they are."""
+    now = spark.table(f"{database}.published").first().asDict()
+    loads = {v: now[v.split(".")[-1]] for v in _views(database)}
+    loads |= {v: [load] for v in replaced} | {v: [*loads[v], load] for v in extended}
+    spark.sql(f"ALTER VIEW {database}.published AS {_listing(database, loads)}")
+
+
+def publish_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
+    """Replaces the loaded rows of all five tables at once."""
+    rows = {name: tables[name].withColumns({"reason": F.lit(None).cast("string"), "status": F.lit(LOAD)})
+            for name in TABLES}
+    publish(spark, database, write_load(spark, database, rows), _views(database))
 
 
 def with_versions(rows: DataFrame, key: str) -> DataFrame:
@@ -79,143 +121,110 @@ def with_versions(rows: DataFrame, key: str) -> DataFrame:
 def classify_for_load(raw: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``status`` 'load', or 'quarantine' (with a reason)
     when their key carries two or more distinct rows."""
-    rows = raw.distinct()
     conflict = F.col("_versions") > 1
-    return with_versions(rows, key).select(*raw.columns,
-                       F.when(conflict, F.lit(CONFLICT)).alias("reason"),
-                       F.when(conflict, F.lit("quarantine")).otherwise(F.lit("load"))
-                       .alias("status"))
+    return with_versions(raw.distinct(), key).select(
+        *raw.columns, F.when(conflict, F.lit(CONFLICT)).alias("reason"),
+        F.when(conflict, F.lit(QUARANTINE)).otherwise(F.lit(LOAD)).alias("status"))
 
 
-def _read_staged(spark: SparkSession, staged: str, name: str, status: str) -> DataFrame:
-    schema = T.StructType(_quarantine_schema(name).fields
-                          + [T.StructField("status", T.StringType())])
-    return spark.read.schema(schema).option("basePath", staged).parquet(staged) \
-        .where(F.col("status") == status)
+def _written(spark: SparkSession, database: str, load: str, names: dict[str, list[str]]) -> list[DataFrame]:
+    """Per table, how many rows of a load have the statuses listed for each column."""
+    return [spark.table(_stored(database, table)).where(F.col("load") == load).agg(
+        *[F.count(F.when(F.col("status").isin(statuses), 1)).alias(c) for c, statuses in names.items()])
+        .select(F.lit(table).alias("table_name"), *names) for table in TABLES]
 
 
-def load_shop_warehouse(spark: SparkSession, tables_dir: str,
-                        warehouse: str | None = None) -> DataFrame:
+def load_shop_warehouse(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Full refresh of the five warehouse tables from the raw tables.
 
     Returns per table the stored rows read, the rows loaded and the rows
     quarantined (every distinct row of a key that has several); the rest are
     collapsed identical repeats. A raw table whose columns or types differ
-    from the declared schema fails the job before any table is replaced.
+    from the declared schema fails the job before anything is written.
     """
-    target = warehouse or fresh_folder(spark, "warehouse")
     raws = {name: read_shop_table(spark, tables_dir, name, exact=True) for name in TABLES}
+    target = database or new_warehouse(spark)
     create_tables(spark, target)
-    staging = f"{target}/staging/{uuid.uuid4().hex[:12]}"
-    read_counts = {}
-    for name, raw in raws.items():
-        read_counts[name] = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        classify_for_load(raw, KEYS[name]).write.mode("errorifexists") \
-            .partitionBy("status").parquet(f"{staging}/{name}")
-    for name in TABLES:
-        staged = f"{staging}/{name}"
-        (_read_staged(spark, staged, name, "load").select(*TABLES[name].names)
-         .write.mode("overwrite").parquet(warehouse_table(target, name)))
-        (_read_staged(spark, staged, name, "quarantine")
-         .select(*_quarantine_schema(name).names)
-         .write.mode("overwrite").parquet(quarantine_table(target, name)))
-    parts = []
-    for name in TABLES:
-        loaded = read_warehouse_table(spark, target, name).agg(
-            F.count(F.lit(1)).alias("rows_loaded"))
-        quarantined = read_quarantine(spark, target, name).agg(
-            F.count(F.lit(1)).alias("rows_quarantined"))
-        row = one_row([read_counts[name], loaded, quarantined])
-        parts.append(row.select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded",
-                                "rows_quarantined"))
-    return reduce(DataFrame.unionByName, parts)
+    load = write_load(spark, target, {n: classify_for_load(raw, KEYS[n]) for n, raw in raws.items()})
+    publish(spark, target, load, _views(target))
+    written = _written(spark, target, load, {"rows_loaded": [LOAD], "rows_quarantined": [QUARANTINE]})
+    read = [raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
+            for name, raw in raws.items()]
+    return reduce(DataFrame.unionByName, read).join(reduce(DataFrame.unionByName, written), "table_name") \
+        .select("table_name", "rows_read", "rows_loaded", "rows_quarantined")
 
 
-def classify_batch(batch: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Distinct batch rows with ``status`` 'append', 'skip' or 'quarantine'.
+def classify_batch(batch: DataFrame, existing: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
+    """Distinct batch rows with their ``status``.
 
     Keys are checked over old and new rows together: a key with several
     distinct rows in the batch is quarantined; a row whose key is already
-    loaded is skipped when identical and quarantined when different.
+    loaded is skipped when identical and quarantined when different. Rows that
+    ``rejected`` holds with the same reason are known. Of skipped rows only the key is kept.
     """
     others = [c for c in batch.columns if c != key]
-    staged = with_versions(batch.distinct(), key)
     loaded = existing.select(key, F.struct(*others).alias("_loaded")).distinct()
-    joined = staged.join(loaded, key, "left")
+    joined = with_versions(batch.distinct(), key).join(loaded, key, "left")
     same = F.col("_loaded").eqNullSafe(F.struct(*others))
-    status = (F.when(F.col("_versions") > 1, "quarantine")
-              .when(F.col("_loaded").isNull(), "append")
-              .when(same, "skip").otherwise("quarantine"))
     reason = (F.when(F.col("_versions") > 1, F.lit(CONFLICT))
               .when(F.col("_loaded").isNotNull() & ~same, F.lit(EXISTING_CONFLICT)))
-    return joined.select(key, *others, reason.alias("reason"), status.alias("status"))
+    skip = reason.isNull() & F.col("_loaded").isNotNull()
+    rows = joined.select(key, *[F.when(~skip, F.col(c)).alias(c) for c in others], reason.alias("reason"),
+                         skip.alias("_skip")).alias("n")
+    before = rejected.distinct().withColumn("_known", F.lit(True)).alias("r")
+    matched = rows.join(before, [F.col(f"n.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*batch.columns, "reason"]], "left")
+    status = (F.when(F.col("_skip"), SKIP).when(F.col("n.reason").isNull(), LOAD)
+              .when(F.col("_known"), KNOWN).otherwise(QUARANTINE))
+    return matched.select(*[F.col(f"n.{c}") for c in batch.columns], "n.reason", status.alias("status"))
 
 
-def append_shop_batch(spark: SparkSession, tables_dir: str,
-                      warehouse: str | None = None) -> DataFrame:
+def append_shop_batch(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Appends the raw tables in ``tables_dir`` as one batch to the warehouse.
 
     Returns per table the rows appended, skipped (already loaded, identical)
-    and quarantined. Rerunning the batch, also after a stop part-way, appends
-    nothing more: rows already loaded are skipped and quarantined rows are
+    and quarantined. The batch shows in all tables at once. Running it again
+    appends nothing more: rows already loaded are skipped and quarantined rows are
     recorded once. Loaded rows are never changed.
     """
-    target = warehouse or fresh_folder(spark, "warehouse")
     batches = {name: read_shop_table(spark, tables_dir, name, exact=True) for name in TABLES}
+    target = database or new_warehouse(spark)
     create_tables(spark, target)
-    staging = f"{target}/staging/{uuid.uuid4().hex[:12]}"
-    for name, batch in batches.items():
-        existing = read_warehouse_table(spark, target, name)
-        classify_batch(batch, existing, KEYS[name]).write.mode("errorifexists") \
-            .partitionBy("status").parquet(f"{staging}/{name}")
-    parts = []
-    for name in TABLES:
-        staged = f"{staging}/{name}"
-        (_read_staged(spark, staged, name, "append").select(*TABLES[name].names)
-         .write.mode("append").parquet(warehouse_table(target, name)))
-        # Quarantined rows are recorded once: rows already in the quarantine
-        # table (from an earlier run of the same batch) are not added again.
-        recorded = read_quarantine(spark, target, name).alias("r")
-        columns = _quarantine_schema(name).names
-        fresh = (_read_staged(spark, staged, name, "quarantine").select(*columns).alias("n")
-                 .join(recorded, [F.col(f"n.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns],
-                       "left_anti"))
-        fresh.write.mode("append").parquet(quarantine_table(target, name))
-        counts = spark.read.schema(T.StructType(_quarantine_schema(name).fields + [
-            T.StructField("status", T.StringType())])).parquet(staged).groupBy().agg(
-            *[F.count(F.when(F.col("status") == s, F.lit(1))).alias(s)
-              for s in ("append", "skip", "quarantine")])
-        parts.append(counts.select(F.lit(name).alias("table_name"),
-                                   F.col("append").alias("rows_appended"),
-                                   F.col("skip").alias("rows_skipped"),
-                                   F.col("quarantine").alias("rows_quarantined")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def verify_table_counts(spark: SparkSession, tables_dir: str,
-                        layout: str = "raw") -> DataFrame:
-    """Row count of each of the five tables; a table that cannot be read
-    gets a null count and its error message, and the others go on. A
-    missing folder fails the whole job.
-
-    ``layout`` is ``"raw"`` for ``<dir>/<table>.parquet`` files or
-    ``"warehouse"`` for a warehouse folder.
-    """
-    if not path_exists(spark, tables_dir):
-        raise FileNotFoundError(f"no such database folder: {tables_dir}")
+    load = write_load(spark, target, {
+        n: classify_batch(batch, spark.table(loaded_view(target, n)), spark.table(quarantine_view(target, n)), KEYS[n])
+        for n, batch in batches.items()})
+    publish(spark, target, load, [], _views(target))
+    return reduce(DataFrame.unionByName, _written(spark, target, load, {
+        "rows_appended": [LOAD], "rows_skipped": [SKIP], "rows_quarantined": [QUARANTINE, KNOWN]}))
+
+
+def _counts(spark: SparkSession, read) -> DataFrame:
+    """Rows of each table that ``read`` returns; one that can't be read gets a null
+    count and its error message, and the others go on."""
     results = []
     for name in TABLES:
-        path = (table_path(tables_dir, name) if layout == "raw"
-                else warehouse_table(tables_dir, name))
         try:
-            count = spark.read.parquet(path).count()
-            results.append((name, count, None))
+            results.append((name, read(name).count(), None))
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else repr(exc)
-            results.append((name, None, message or type(exc).__name__))
+            lines = str(exc).strip().splitlines()
+            results.append((name, None, lines[0] if lines else type(exc).__name__))
     return spark.createDataFrame(results, "table_name string, row_count bigint, error string")
 
 
+def verify_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each of the five raw tables, or why it can't be read. A missing
+    folder fails the whole job."""
+    if not path_exists(spark, tables_dir):
+        raise FileNotFoundError(f"no such folder of tables: {tables_dir}")
+    return _counts(spark, lambda name: spark.read.parquet(table_path(tables_dir, name)))
+
+
+def warehouse_counts(spark: SparkSession, database: str) -> DataFrame:
+    """The same for the tables of a warehouse."""
+    if not spark.catalog.databaseExists(database):
+        raise LookupError(f"no such warehouse: {database}")
+    return _counts(spark, lambda name: spark.table(loaded_view(database, name)))
+
+
 # DuckDB text of the counts a full refresh reports: stored rows, distinct rows
 # of keys with one distinct row, distinct rows of keys with several.
 LOAD_SHOP_WAREHOUSE_SQL = " UNION ALL ".join(

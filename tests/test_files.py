@@ -7,7 +7,7 @@ from shoplens.schemas import TABLES
 from shoplens.sources import snapshot
 from shoplens.sources.csv_files import csv_scan, csv_sink
 from shoplens.sources.shop_tables import SchemaMismatch, read_shop_table
-from shoplens.sources.warehouse import load_shop_warehouse
+from shoplens.sources.warehouse import load_shop_warehouse, new_warehouse
 from tests.fixtures import write_tables
 
 
@@ -67,4 +67,4 @@ def test_load_fails_on_an_undeclared_column(spark, edge_dir, tmp_path):
     read_shop_table(spark, edge_dir, "products").selectExpr("*", "1 AS extra") \
         .write.parquet(f"{folder}/products.parquet")
     with pytest.raises(SchemaMismatch, match="undeclared column extra"):
-        load_shop_warehouse(spark, folder, str(tmp_path / "warehouse"))
+        load_shop_warehouse(spark, folder, new_warehouse(spark))
