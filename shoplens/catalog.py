@@ -63,7 +63,7 @@ GROUPS: dict[str, list[Job]] = {
     "warehouse": [warehouse.load_shop_warehouse, warehouse.append_shop_batch,
                   warehouse.verify_table_counts, snapshot.export_json_snapshot,
                   snapshot.read_json_snapshot_top_orders,
-                  csv_files.exchange_csv_files],
+                  csv_files.exchange_csv_files, csv_files.load_undeclared_csv],
     "streaming": [streams.stream_revenue_by_day, streams.stream_payment_dedup,
                   streams.stream_order_status_counts, streams.stream_order_totals,
                   streams.stream_order_payment_match, streams.stream_orders_per_hour,

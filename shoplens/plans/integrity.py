@@ -257,7 +257,7 @@ WHERE l.unit_price IS NOT NULL AND p.price IS NOT NULL
 
 # A usable address: one '@', no white space, something before it and a dot
 # with text on both sides after it.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]*[^@\s]\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
 def email_is_valid(c: Column) -> Column:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.combine import one_row
-from shoplens.schemas import TABLES
+from shoplens.schemas import TABLES, TOTAL
 from shoplens.session import fresh_folder
 from shoplens.sources.shop_tables import read_shop_table
 
@@ -26,18 +26,46 @@ _TEXT_OPTIONS = {"header": True, "escape": '"', "encoding": "UTF-8",
                  "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
+_NUMBER = "^-?[0-9]+([.][0-9]+)?$"
+_MOST_DIGITS = 38
+
+
+def _number_types(texts: DataFrame) -> dict[str, T.DataType]:
+    """Types of the columns that hold nothing but numbers, judged by all rows. Numbers
+    with more digits than a decimal can hold stay text."""
+    def longest(c: str, pattern: str) -> Column:
+        return F.coalesce(F.max(F.length(F.regexp_extract(c, pattern, 1))), F.lit(0))
+
+    seen = texts.agg(*[F.struct(
+        F.bool_and(F.rlike(c, F.lit(_NUMBER))).alias("number"), longest(c, "^-?([0-9]+)").alias("digits"),
+        longest(c, "[.]([0-9]+)$").alias("decimals")).alias(c) for c in texts.columns]).first()
+    types = {}
+    for c in texts.columns:
+        digits, decimals = seen[c].digits, seen[c].decimals
+        if seen[c].number and digits + decimals <= _MOST_DIGITS:
+            types[c] = T.LongType() if digits <= 18 and not decimals else T.DecimalType(_MOST_DIGITS, decimals)
+    return types
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              line_breaks: bool = True) -> DataFrame:
-    """Reads headed CSV with ``schema``.
+    """Reads headed CSV.
+
+    With a ``schema``, every column is read as text and cast by name, so the header
+    decides which value goes where; a missing or undeclared column or a value that does
+    not parse raises an error instead of becoming null. Without one, columns that hold
+    only whole numbers or only numbers get such a type, after a look at all rows; all
+    others, dates too, stay text, and empty fields are null.
 
-    Every column is read as text and cast by name, so the header decides
-    which value goes where; a missing or undeclared column or a value that does
-    not parse raises an error instead of becoming null. With ``line_breaks``,
-    quoted text may hold some, and one task reads a whole file; without, large
-    files are split.
+    With ``line_breaks``, quoted text may hold some, and one task reads a whole file;
+    without, large files are split.
     """
     raw = spark.read.options(**_TEXT_OPTIONS, mode="FAILFAST", emptyValue=_EMPTY,
                              multiLine=line_breaks).csv(path)
+    if schema is None:
+        texts = raw.select(*[F.nullif(c, F.lit(_EMPTY)).alias(c) for c in raw.columns])
+        types = _number_types(texts)
+        return texts.select(*[F.col(c).cast(types.get(c, T.StringType())).alias(c) for c in texts.columns])
     if sorted(raw.columns) != sorted(schema.names):
         raise ValueError(f"{path}: has columns {raw.columns}, declared are {schema.names}")
     texts = {c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in raw.columns}
@@ -81,3 +109,38 @@ EXCHANGE_CSV_FILES_SQL = " UNION ALL ".join(
            CAST({' + '.join(['0'] + [f'coalesce(sum(length({f.name})), 0)' for f in schema.fields
                                      if isinstance(f.dataType, T.StringType)])} AS BIGINT) AS text_length
     FROM {name}""" for name, schema in TABLES.items())
+
+
+def _found_columns(table: str, rows: DataFrame) -> DataFrame:
+    """Per column of a loaded file its kind, its filled fields and, of numbers, their sum."""
+    found = []
+    for at, field in enumerate(rows.schema.fields, 1):
+        text = isinstance(field.dataType, T.StringType)
+        kind = "text" if text else "decimal" if getattr(field.dataType, "scale", 0) else "whole"
+        number = F.lit(None) if text else F.sum(F.col(field.name).cast(T.DecimalType(_MOST_DIGITS, getattr(field.dataType, "scale", 0))))
+        found.append(F.struct(F.lit(table).alias("table_name"), F.lit(at).alias("position"),
+                              F.lit(field.name).alias("column_name"), F.lit(kind).alias("column_type"),
+                              F.count(field.name).alias("filled"), number.cast(TOTAL).alias("total")))
+    return rows.agg(F.array(*found).alias("found")).select(F.inline("found"))
+
+
+def load_undeclared_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the five shop tables as CSV and loads them with nothing known about their
+    columns. Returns what was found of each column."""
+    target = folder or fresh_folder(spark, "csv")
+    parts = []
+    for name in TABLES:
+        csv_sink(read_shop_table(spark, tables_dir, name), f"{target}/{name}")
+        parts.append(_found_columns(name, csv_scan(spark, f"{target}/{name}")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+LOAD_UNDECLARED_CSV_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {at} AS position, '{column}' AS column_name,
+       CASE WHEN bool_and(regexp_full_match(v, '-?[0-9]+')) THEN 'whole'
+            WHEN bool_and(regexp_full_match(v, '-?[0-9]+([.][0-9]+)?')) THEN 'decimal' ELSE 'text' END AS column_type,
+       count(v) AS filled,
+       CASE WHEN bool_and(regexp_full_match(v, '-?[0-9]+([.][0-9]+)?'))
+            THEN CAST(sum(TRY_CAST(v AS DECIMAL(38,2))) AS DECIMAL(38,2)) END AS total
+    FROM (SELECT nullif(CAST({column} AS VARCHAR), '') AS v FROM {table})"""
+    for table, schema in TABLES.items() for at, column in enumerate(schema.names, 1))

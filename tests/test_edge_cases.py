@@ -3,10 +3,12 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.functions.columns import timestamp_text
 from shoplens.plans import dashboard, integrity, reports
 from shoplens.plans.dashboard import payments_view, search_rows
+from shoplens.plans.integrity import email_is_valid
 
 
 def test_order_value_report_order_and_values(spark, edge_dir):
@@ -108,3 +110,11 @@ def test_timestamp_text_ignores_the_session_time_zone(spark):
         assert row[0] == "2026-03-08 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_dots_in_addresses(spark):
+    # Made-up addresses: a dot counts with text on both sides of it in the part after the '@'.
+    addresses = {"a@b.c": True, "a@.b.c": True, "a@b..c": True, " a@b.c ": True, "a@.b": False, "a@b.": False,
+                 "a.b@c": False, "a@b@c.d": False, "a b@c.d": False, "@b.c": False}
+    rows = spark.createDataFrame([(a,) for a in addresses], "email string")
+    assert {r.email: r.ok for r in rows.select("email", email_is_valid(F.col("email")).alias("ok")).collect()} == addresses

@@ -68,3 +68,17 @@ def test_load_fails_on_an_undeclared_column(spark, edge_dir, tmp_path):
         .write.parquet(f"{folder}/products.parquet")
     with pytest.raises(SchemaMismatch, match="undeclared column extra"):
         load_shop_warehouse(spark, folder, new_warehouse(spark))
+
+
+def test_types_of_undeclared_columns(spark, tmp_path):
+    # Made-up file: numbers of several kinds, dates, odd text and empty fields.
+    (tmp_path / "a.csv").write_text(
+        'id,price,day,note,big,huge,none,late\n1,2,2025-01-02,"a,\n""b""",12345678901234567890,' + "9" * 40 + ',"",1\n'
+        '-2,3.125,,,,1,,2\n03,,2025-01-03,7,5,,,x\n')
+    rows = csv_scan(spark, str(tmp_path))
+    assert [f.dataType.simpleString() for f in rows.schema] == \
+        ["bigint", "decimal(38,3)", "string", "string", "decimal(38,0)", "string", "string", "string"]
+    assert [r.id for r in rows.collect()] == [1, -2, 3]
+    assert rows.first().note == 'a,\n"b"' and rows.first().none is None
+    (tmp_path / "a.csv").write_text("id,name\n")
+    assert csv_scan(spark, str(tmp_path)).dtypes == [("id", "string"), ("name", "string")]
