@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (approximate, baskets, customers, dashboard, fulfilment, identity,
                             integrity, models, payments, refunds, reports, sales)
-from shoplens.sources import csv_files, snapshot, warehouse
+from shoplens.sources import csv_files, releases, snapshot, warehouse
 from shoplens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -61,7 +61,7 @@ GROUPS: dict[str, list[Job]] = {
                models.product_recommendations, models.daily_revenue_forecast,
                models.payment_anomaly_scores],
     "warehouse": [warehouse.load_shop_warehouse, warehouse.append_shop_batch,
-                  warehouse.verify_table_counts, snapshot.export_json_snapshot,
+                  releases.release_quarantined_orders, warehouse.verify_table_counts, snapshot.export_json_snapshot,
                   snapshot.read_json_snapshot_top_orders,
                   csv_files.exchange_csv_files, csv_files.load_undeclared_csv],
     "streaming": [streams.stream_revenue_by_day, streams.stream_payment_dedup,
