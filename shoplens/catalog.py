@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (approximate, baskets, customers, dashboard, fulfilment, identity,
+from shoplens.plans import (approximate, baskets, customers, dashboard, demand, fulfilment, identity,
                             integrity, models, payments, refunds, reports, sales)
 from shoplens.sources import csv_files, releases, snapshot, warehouse
 from shoplens.streaming import jobs as streams
@@ -40,7 +40,8 @@ GROUPS: dict[str, list[Job]] = {
                  payments.payment_delay_distribution, payments.cancelled_order_payments,
                  payments.orders_without_payment, refunds.refund_rate_by_product,
                  refunds.refund_reconciliation, refunds.month_end_receivables],
-    "fulfilment": [fulfilment.order_fulfilment_times, fulfilment.order_backlog_by_day],
+    "fulfilment": [fulfilment.order_fulfilment_times, fulfilment.order_backlog_by_day,
+                   fulfilment.order_status_at_payment],
     "customers": [customers.customer_lifetime_value, customers.top_customers_by_value,
                   customers.customers_without_orders, customers.new_vs_returning_by_month,
                   customers.cohort_retention, customers.customer_order_sequence,
@@ -58,7 +59,7 @@ GROUPS: dict[str, list[Job]] = {
                   approximate.stratified_order_sample, baskets.product_pair_cooccurrence,
                   baskets.basket_association_rules],
     "models": [models.customer_segments, models.customer_churn_risk,
-               models.product_recommendations, models.daily_revenue_forecast,
+               models.product_recommendations, models.daily_revenue_forecast, demand.product_demand_forecast,
                models.payment_anomaly_scores],
     "warehouse": [warehouse.load_shop_warehouse, warehouse.append_shop_batch,
                   releases.release_quarantined_orders, warehouse.verify_table_counts, snapshot.export_json_snapshot,
