@@ -41,7 +41,7 @@ GROUPS: dict[str, list[Job]] = {
                  payments.orders_without_payment, refunds.refund_rate_by_product,
                  refunds.refund_reconciliation, refunds.month_end_receivables],
     "fulfilment": [fulfilment.order_fulfilment_times, fulfilment.order_backlog_by_day,
-                   fulfilment.order_status_at_payment],
+                   fulfilment.order_status_at_payment, fulfilment.orders_to_ship_together],
     "customers": [customers.customer_lifetime_value, customers.top_customers_by_value,
                   customers.customers_without_orders, customers.new_vs_returning_by_month,
                   customers.cohort_retention, customers.customer_order_sequence,
