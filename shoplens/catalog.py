@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (approximate, baskets, customers, dashboard, demand, fulfilment, identity,
-                            integrity, models, payments, refunds, reports, sales)
+from shoplens.plans import (activity, approximate, baskets, customers, dashboard, demand, fulfilment,
+                            identity, integrity, models, payments, refunds, reports, sales)
 from shoplens.sources import csv_files, releases, snapshot, warehouse
 from shoplens.streaming import jobs as streams
 
@@ -56,7 +56,8 @@ GROUPS: dict[str, list[Job]] = {
                   integrity.orders_without_lines, integrity.dense_item_numbering],
     "estimates": [approximate.approx_distinct_customers_by_month,
                   approximate.approx_order_value_quantiles, approximate.approx_top_products,
-                  approximate.stratified_order_sample, baskets.product_pair_cooccurrence,
+                  approximate.stratified_order_sample, activity.active_customers_28_days,
+                  baskets.product_pair_cooccurrence,
                   baskets.basket_association_rules],
     "models": [models.customer_segments, models.customer_churn_risk,
                models.product_recommendations, models.daily_revenue_forecast, demand.product_demand_forecast,

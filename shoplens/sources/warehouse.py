@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.differences import changed_ids
 from shoplens.schemas import KEYS, TABLES
 from shoplens.session import fresh_folder
 from shoplens.sources.files import path_exists
@@ -197,6 +198,24 @@ def append_shop_batch(spark: SparkSession, tables_dir: str, database: str | None
         "rows_appended": [LOAD], "rows_skipped": [SKIP], "rows_quarantined": [QUARANTINE, KNOWN]}))
 
 
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_id, change, rows_before, rows_after): which ids of the five tables
+    differ between two versions."""
+    return reduce(DataFrame.unionByName, [
+        changed_ids(before[name], after[name], key).select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"),
+                                                           "change", "rows_before", "rows_after")
+        for name, key in KEYS.items()])
+
+
+def load_changes(spark: SparkSession, database: str, load: str) -> DataFrame:
+    """What has changed in the warehouse since an earlier full load."""
+    stored = {name: spark.table(_stored(database, name)).where(F.col("load") == load) for name in TABLES}
+    if all(rows.isEmpty() for rows in stored.values()):
+        raise LookupError(f"{database} has no load {load}")
+    before = {name: rows.where(F.col("status") == LOAD).select(*TABLES[name].names) for name, rows in stored.items()}
+    return table_changes(before, {name: spark.table(loaded_view(database, name)) for name in TABLES})
+
+
 def _counts(spark: SparkSession, read) -> DataFrame:
     """Rows of each table that ``read`` returns; one that can't be read gets a null
     count and its error message, and the others go on."""
