@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans import (activity, approximate, baskets, customers, dashboard, demand, fulfilment,
                             identity, integrity, models, payments, refunds, reports, sales)
 from shoplens.sources import csv_files, releases, snapshot, warehouse
-from shoplens.streaming import alerts
+from shoplens.streaming import alerts, merge
 from shoplens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -71,7 +71,7 @@ GROUPS: dict[str, list[Job]] = {
                   streams.stream_order_status_counts, streams.stream_order_totals,
                   streams.stream_order_payment_match, streams.stream_orders_per_hour,
                   streams.stream_customer_order_sessions, streams.stream_current_order_status,
-                  alerts.stream_unshipped_order_alerts],
+                  alerts.stream_unshipped_order_alerts, merge.merge_order_totals],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in GROUPS.values() for job in group}

@@ -1,152 +1,67 @@
-"""Order totals merged from batches of new order lines.
-
-The totals table is versioned and bucketed by id range: order totals by
-``order_id`` and merged item ids by ``item_id``, ``bucket_ids`` ids per
-bucket. Ids grow over time, so a batch of new lines touches only the newest
-buckets, and a merge reads and rewrites only the buckets it touches; its cost
-follows the batch, not the history of the table.
-
-Version n writes the full contents of each bucket it touched: the totals of
-every order in a touched order bucket, and every merged item id of a touched
-item bucket. A bucket's current contents are those of the last committed
-version that touched it. A version counts only once its commit marker exists
-(naming the batch and the buckets it touched); the marker is written last,
-so a merge that stops part-way leaves nothing that readers or later merges
-see, and its version number is simply reused. A batch whose id is already
-committed is skipped, and lines whose item_id was merged before are never
-counted again, so reruns and overlapping batches leave the table unchanged.
-A null order_id is one order and a null item_id one item.
-
-Layout under the table folder::
-
-    v=<n>/totals/bucket=<b>/   order_id, amount, line_count of order bucket b
-    v=<n>/items/bucket=<b>/    item ids of item bucket b merged so far
-    _commits/v=<n>/            one JSON record: version, batch_id, buckets
+"""Order totals merged from batches of order lines.
+
+Two Parquet tables are partitioned by ranges of order ids. ``lines`` keeps every distinct
+line and is only added to; ``totals`` has one row per order. A merge adds the lines that
+are new, then sums the orders of the touched ranges from their lines and replaces those
+ranges. So a merge that stops anywhere is put right by running it again, and batches that
+overlap or come twice change nothing. Ids grow over time: a batch touches few ranges,
+however long the history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.functions.columns import line_value, total
-from shoplens.schemas import TOTAL
+from shoplens.schemas import ORDER_LINES
 from shoplens.sources.files import path_exists
+from shoplens.streaming.common import StreamSource, read_stream, run_until_caught_up, state_folder
 
-TOTALS = T.StructType([T.StructField("order_id", T.LongType()),
-                       T.StructField("amount", TOTAL),
-                       T.StructField("line_count", T.LongType())])
-COMMIT = "version long, batch_id string, order_buckets array<long>, item_buckets array<long>"
-BUCKET_IDS = 1_000_000
-NULL_BUCKET = -1
-
-
-def id_bucket(c: Column, size: int) -> Column:
-    """The id range holding ``c``; nulls have a bucket of their own."""
-    return F.coalesce(F.floor(c / F.lit(size)).cast("long"), F.lit(NULL_BUCKET).cast("long"))
-
-
-class OrderTotalsTable:
-    """A persistent table of per-order totals, merged batch by batch."""
-
-    def __init__(self, spark: SparkSession, path: str, bucket_ids: int = BUCKET_IDS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.bucket_ids = bucket_ids
-
-    def _commits(self) -> list:
-        folder = f"{self.path}/_commits"
-        if not path_exists(self.spark, folder):
-            return []
-        # One small record per merged batch.
-        return self.spark.read.schema(COMMIT).json(folder).collect()
-
-    def version(self) -> int:
-        return max((c.version for c in self._commits()), default=0)
-
-    @staticmethod
-    def _latest(commits: list, field: str) -> dict[int, int]:
-        """Bucket -> last committed version that wrote it."""
-        latest: dict[int, int] = {}
-        for c in sorted(commits, key=lambda c: c.version):
-            for b in getattr(c, field) or []:
-                latest[b] = c.version
-        return latest
-
-    def _read_buckets(self, kind: str, latest: dict[int, int], buckets, schema) -> DataFrame:
-        """The current contents of ``buckets`` (those ever written)."""
-        by_version: dict[int, list[str]] = {}
-        for b in sorted(buckets):
-            if b in latest:
-                by_version.setdefault(latest[b], []).append(
-                    f"{self.path}/v={latest[b]}/{kind}/bucket={b}")
-        if not by_version:
-            return self.spark.createDataFrame([], schema)
-        parts = [self.spark.read.schema(schema).parquet(*p) for p in by_version.values()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def read(self) -> DataFrame:
-        """The totals as of the last committed batch."""
-        latest = self._latest(self._commits(), "order_buckets")
-        return self._read_buckets("totals", latest, list(latest), TOTALS)
-
-    def merge(self, lines: DataFrame, batch_id: str) -> bool:
-        """Merges one batch of order lines; returns False when the batch was
-        merged before (nothing changes)."""
-        commits = self._commits()
-        if any(c.batch_id == batch_id for c in commits):
-            return False
-        n = max((c.version for c in commits), default=0)
-        size = self.bucket_ids
-        # Cached (used twice), and recomputed from the input if a block is lost.
-        batch = (lines.select("item_id", "order_id", "quantity", "unit_price").distinct()
-                 .withColumn("item_bucket", id_bucket(F.col("item_id"), size))).cache()
-        # One row per touched bucket reaches the driver.
-        item_buckets = [r[0] for r in batch.select("item_bucket").distinct().collect()]
-        seen = self._read_buckets("items", self._latest(commits, "item_buckets"),
-                                  item_buckets, "item_id long")
-        fresh = batch.join(seen, batch["item_id"].eqNullSafe(seen["item_id"]), "left_anti") \
-            .withColumn("order_bucket", id_bucket(F.col("order_id"), size))
-        # Used three times below; recomputed from the batch and committed
-        # versions if a cached block is lost.
-        fresh = fresh.cache()
-        order_buckets = [r[0] for r in fresh.select("order_bucket").distinct().collect()]
-        deltas = fresh.groupBy("order_id").agg(F.sum(line_value()).alias("d_amount"),
-                                               F.count(F.lit(1)).alias("d_count"))
-        old = self._read_buckets("totals", self._latest(commits, "order_buckets"),
-                                 order_buckets, TOTALS)
-        both = old.join(deltas, old["order_id"].eqNullSafe(deltas["order_id"]), "full_outer")
-        amount = F.when(F.col("amount").isNull() & F.col("d_amount").isNull(), F.lit(None)) \
-            .otherwise(F.coalesce("amount", F.lit(0)) + F.coalesce("d_amount", F.lit(0)))
-        merged = both.select(F.coalesce(old["order_id"], deltas["order_id"]).alias("order_id"),
-                             total(amount).alias("amount"),
-                             (F.coalesce("line_count", F.lit(0))
-                              + F.coalesce("d_count", F.lit(0))).alias("line_count"))
-        target = f"{self.path}/v={n + 1}"
-        items = seen.unionByName(fresh.select("item_id")).withColumn(
-            "bucket", id_bucket(F.col("item_id"), size))
-        items.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/items")
-        merged.withColumn("bucket", id_bucket(F.col("order_id"), size)) \
-            .write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/totals")
-        fresh.unpersist()
-        batch.unpersist()
-        self.spark.createDataFrame([(n + 1, batch_id, order_buckets, item_buckets)], COMMIT) \
-            .coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/v={n + 1}")
-        return True
-
-
-def merge_order_totals(spark: SparkSession, batches: list[tuple[str, DataFrame]],
-                       path: str) -> DataFrame:
-    """Merges ``(batch_id, lines)`` batches in order into the totals table at
-    ``path`` and returns the table."""
-    table = OrderTotalsTable(spark, path)
-    for batch_id, lines in batches:
-        table.merge(lines, batch_id)
-    return table.read()
+#: Orders in a range; null ids have one of their own.
+RANGE = 1_000_000
+_LINES = "item_id long, order_id long, quantity int, unit_price decimal(18,2), range long"
+_TOTALS = "order_id long, amount decimal(38,2), line_count long, range long"
+
+
+def _stored(touched: DataFrame, path: str, schema: str) -> DataFrame:
+    """Rows of a table that lie in the ranges of ``touched``, which has few rows."""
+    spark = touched.sparkSession
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).join(F.broadcast(touched), "range", "left_semi")
+
+
+def merge_lines(lines: DataFrame, folder: str, size: int = RANGE) -> None:
+    """Merges one batch of order lines into the tables in ``folder``."""
+    of_range = F.coalesce(F.floor(F.col("order_id") / size).cast("long"), F.lit(-1))
+    batch = lines.select("item_id", "order_id", "quantity", "unit_price", of_range.alias("range")).distinct()
+    # One row per million order ids.
+    touched = batch.select("range").distinct().checkpoint()
+    merged = _stored(touched, f"{folder}/lines", _LINES).select(F.col("item_id").alias("known"), F.col("range").alias("in"))
+    new = batch.join(merged, F.col("item_id").eqNullSafe(F.col("known")) & (F.col("range") == F.col("in")), "left_anti")
+    new.write.mode("append").partitionBy("range").parquet(f"{folder}/lines")
+    _stored(touched, f"{folder}/lines", _LINES).groupBy("range", "order_id").agg(
+        total(F.sum(line_value())).alias("amount"), F.count(F.lit(1)).alias("line_count")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("range").parquet(f"{folder}/totals")
+
+
+def read_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """(order_id, amount, line_count) as of the last merge."""
+    return spark.read.schema(_TOTALS).parquet(f"{folder}/totals").drop("range")
+
+
+def merge_order_totals_from(spark: SparkSession, source: StreamSource, state_dir: str | None = None) -> DataFrame:
+    """Merges order lines as they arrive and returns the totals."""
+    state = state_folder(spark, "order-totals", state_dir)
+    lines = read_stream(spark, source, ORDER_LINES)
+    run_until_caught_up(lines.writeStream.foreachBatch(lambda batch, _: merge_lines(batch, state)), f"{state}/checkpoint")
+    return read_totals(spark, state)
+
+
+def merge_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount due and number of lines per order, merged from batches of order lines."""
+    return merge_order_totals_from(spark, StreamSource.table(tables_dir, "order_lines"))
 
 
 MERGE_ORDER_TOTALS_SQL = """

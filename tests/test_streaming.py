@@ -4,11 +4,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.plans import reports
 from shoplens.sources.shop_tables import read_shop_table
 from shoplens.streaming import jobs
 from shoplens.streaming.common import StreamSource
-from shoplens.streaming.merge import OrderTotalsTable, merge_order_totals
+from shoplens.streaming.merge import MERGE_ORDER_TOTALS_SQL, merge_lines, merge_order_totals_from, read_totals
 from tests.sqlcheck import assert_same
 
 
@@ -87,21 +86,18 @@ def test_payment_match_with_late_orders(spark, sf_small, tmp_path):
     assert_same(got, sf_small, jobs.STREAM_ORDER_PAYMENT_MATCH_SQL)
 
 
-def test_merge_is_idempotent_and_ignores_unfinished_merge(spark, sf_small, tmp_path):
-    lines = read_shop_table(spark, sf_small, "order_lines")
-    part = F.pmod(F.xxhash64("item_id"), F.lit(3))
-    path = str(tmp_path / "totals")
-    table = OrderTotalsTable(spark, path)
-    table.merge(lines.where(part == 0), "a")
-    # A merge that stopped before its commit marker: data but no marker.
-    lines.where(part == 1).select("item_id").write.parquet(f"{path}/v=2/items")
-    assert table.version() == 1
-    assert table.merge(lines.where(part == 1), "b")
-    assert not table.merge(lines.where(part == 1), "b")
-    table.merge(lines, "everything-again")
-    result = merge_order_totals(spark, [("c", lines.where(part == 2))], path)
-    expected = reports.order_totals(spark, sf_small)
-    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+def test_merged_totals_after_a_stop_and_repeats(spark, sf_small, tmp_path):
+    paths = split_into_files(spark, sf_small, "order_lines", str(tmp_path / "parts"))
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    deliver(spark, paths, inbox, 0, 2)
+    merge_order_totals_from(spark, StreamSource(inbox, "*.parquet", 1), state)
+    # A merge that stopped after some of its lines were added.
+    late = spark.read.parquet(paths[2])
+    late.where("item_id % 2 = 0").selectExpr("item_id", "order_id", "quantity", "unit_price", "order_id div 1000000 as range") \
+        .distinct().write.mode("append").partitionBy("range").parquet(f"{state}/lines")
+    deliver(spark, paths, inbox, 2, len(paths))
+    got = merge_order_totals_from(spark, StreamSource(inbox, "*.parquet", 2), state)
+    assert_same(got, sf_small, MERGE_ORDER_TOTALS_SQL)
 
 
 def test_order_sessions_from_a_stream_equal_the_batch(spark, odd_dir, tmp_path):
@@ -115,27 +111,20 @@ def test_order_sessions_from_a_stream_equal_the_batch(spark, odd_dir, tmp_path):
     assert_same(got, odd_dir, jobs.STREAM_CUSTOMER_ORDER_SESSIONS_SQL)
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    # Made-up lines: orders 1-3 in bucket 0, order 25 in bucket 2, one line
-    # without an order and one without an item id (buckets of 10 ids).
+def test_merge_rewrites_only_touched_ranges(spark, tmp_path):
+    # Made-up lines: orders 1-3 and 25 in ranges of ten, one line without an
+    # order and one without an item id.
     schema = "item_id long, order_id long, product_id long, quantity int, unit_price decimal(18,2)"
     d = Decimal
-    first = spark.createDataFrame([(1, 1, 1, 2, d("1.50")), (2, 1, 2, 1, d("3.00")),
-                                   (3, 2, 1, 1, d("2.00")), (21, 25, 1, 1, d("4.00")),
-                                   (30, None, 1, 1, d("1.00")), (None, 3, 1, 1, d("5.00"))],
-                                  schema)
-    path = str(tmp_path / "totals")
-    table = OrderTotalsTable(spark, path, bucket_ids=10)
-    assert table.merge(first, "a")
-    # The second batch adds one line to order 25 and repeats two merged
-    # lines: it reads item buckets 2 and the null one, rewrites order bucket 2.
-    second = spark.createDataFrame([(22, 25, 2, 3, d("1.00")), (21, 25, 1, 1, d("4.00")),
-                                    (None, 3, 1, 1, d("5.00"))], schema)
-    assert table.merge(second, "b")
-    assert not table.merge(second, "b")
-    commit = [c for c in table._commits() if c.version == 2][0]
-    assert commit.order_buckets == [2] and sorted(commit.item_buckets) == [-1, 2]
-    got = {r.order_id: (r.amount, r.line_count) for r in table.read().collect()}
-    assert got == {1: (Decimal("6.00"), 2), 2: (Decimal("2.00"), 1),
-                   3: (Decimal("5.00"), 1), 25: (Decimal("7.00"), 2),
-                   None: (Decimal("1.00"), 1)}
+    first = [(1, 1, 1, 2, d("1.50")), (2, 1, 2, 1, d("3.00")), (3, 2, 1, 1, d("2.00")), (21, 25, 1, 1, d("4.00")),
+             (30, None, 1, 1, d("1.00")), (None, 3, 1, 1, d("5.00"))]
+    path = str(tmp_path)
+    merge_lines(spark.createDataFrame(first, schema), path, 10)
+    before = set((tmp_path / "totals").glob("range=*/*.parquet"))
+    second = spark.createDataFrame([(22, 25, 2, 3, d("1.00")), (21, 25, 1, 1, d("4.00"))], schema)
+    for _ in range(2):
+        merge_lines(second, path, 10)
+        kept = before & set((tmp_path / "totals").glob("range=*/*.parquet"))
+        assert {f.parent.name for f in kept} == {"range=0", "range=-1"}
+        got = {r.order_id: (r.amount, r.line_count) for r in read_totals(spark, path).collect()}
+        assert got == {1: (d("6.00"), 2), 2: (d("2.00"), 1), 3: (d("5.00"), 1), 25: (d("7.00"), 2), None: (d("1.00"), 1)}
