@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (activity, approximate, baskets, customers, dashboard, demand, fulfilment,
-                            identity, integrity, models, payments, refunds, reports, sales)
+                            identity, integrity, models, payments, refunds, reports, sales,
+                            sequences)
 from shoplens.sources import csv_files, releases, snapshot, warehouse
 from shoplens.streaming import alerts, merge
 from shoplens.streaming import jobs as streams
@@ -59,7 +60,7 @@ GROUPS: dict[str, list[Job]] = {
                   approximate.approx_order_value_quantiles, approximate.approx_top_products,
                   approximate.stratified_order_sample, activity.active_customers_28_days,
                   baskets.product_pair_cooccurrence,
-                  baskets.basket_association_rules],
+                  baskets.basket_association_rules, sequences.category_purchase_sequences],
     "models": [models.customer_segments, models.customer_churn_risk,
                models.product_recommendations, models.daily_revenue_forecast, demand.product_demand_forecast,
                models.payment_anomaly_scores],
