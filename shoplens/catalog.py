@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (activity, approximate, baskets, customers, dashboard, demand, fulfilment,
-                            identity, integrity, models, payments, refunds, reports, sales,
+                            identity, integrity, mart, models, payments, refunds, reports, sales,
                             sequences)
 from shoplens.sources import csv_files, releases, snapshot, warehouse
 from shoplens.streaming import alerts, merge
@@ -64,7 +64,7 @@ GROUPS: dict[str, list[Job]] = {
     "models": [models.customer_segments, models.customer_churn_risk,
                models.product_recommendations, models.daily_revenue_forecast, demand.product_demand_forecast,
                models.payment_anomaly_scores],
-    "warehouse": [warehouse.load_shop_warehouse, warehouse.append_shop_batch,
+    "warehouse": [warehouse.load_shop_warehouse, warehouse.append_shop_batch, mart.sales_mart,
                   releases.release_quarantined_orders, warehouse.verify_table_counts, snapshot.export_json_snapshot,
                   snapshot.read_json_snapshot_top_orders,
                   csv_files.exchange_csv_files, csv_files.load_undeclared_csv],
