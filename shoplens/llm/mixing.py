@@ -10,6 +10,9 @@ from rate 1, each step moves the rates against the gradient and cuts them at 0.
 Shares are rounded to ``GRAIN``. Documents with equal shares get equal rates, so
 words are summed per combination of shares before the fitting starts, and a step
 is one aggregation over those sums. All of it is plain DataFrame work.
+
+A null text has no words and gets the rate of an empty one. Rows that repeat a document
+each have a rate of their own.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ The language model is the table of all sequences of one to three words with
 their counts, spread over buckets by hash. A word counts as likely as it follows
 the two words before it; if that sequence occurs only once, the word before it
 and then no word decide, at ``BACKOFF`` of the value for each step back. The
-values aren't normalised, so they order texts but aren't probabilities.
+values aren't normalised, so they order texts but aren't probabilities. A null text
+has no words, and rows that repeat a document are counted and scored one by one.
 """
 
 from __future__ import annotations

@@ -195,7 +195,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> Dat
     """(vec_id, n_links, component_id, kept) for each row of ``vectors``
     (vec_id, embedding, label). Vectors link if their labels are equal and their
     cosine is at least ``least``; a component is named by its smallest id, whose
-    row is ``kept``. Vectors of different length never link."""
+    row is ``kept``. Vectors of different length never link. Rows that share an id count
+    as one node: their components are one, also across labels, and their links add up."""
     ensure_checkpoint_dir(vectors.sparkSession)
     reach = float(np.sqrt(2 - 2 * least)) * (1 + 1e-9) + 1e-9
     rows = packed(vectors).checkpoint(eager=True)
