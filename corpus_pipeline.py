@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontaminate, lines, mixing, simhash, toxicity
+from shoplens.llm.settings import with_setting
 from shoplens.session import fresh_folder
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_AT_ONCE = 1000
 #: Puts documents without an id behind all others.
 LAST_ID = 2**63 - 1
@@ -20,9 +22,8 @@ LAST_ID = 2**63 - 1
 def short_batches(spark: SparkSession) -> None:
     """Has Spark hand at most ``TEXTS_AT_ONCE`` texts at once to a Python worker,
     which holds a batch whole. A smaller setting stays."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
-        spark.conf.set(setting, TEXTS_AT_ONCE)
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= TEXTS_AT_ONCE:
+        spark.conf.set(BATCH_ROWS, TEXTS_AT_ONCE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -86,10 +87,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the last one's rows."""
+    """All stages over the documents of a folder; returns the last one's rows. The
+    batch size that the stages set is put back at the end."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = fresh_folder(spark, "corpus")
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    with with_setting(spark, BATCH_ROWS, spark.conf.get(BATCH_ROWS)):
+        for k, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{k}")
+            docs = spark.read.parquet(f"{folder}/{k}")
     return docs
