@@ -3,7 +3,8 @@
 Greedy string tiling: five-word seeds that a document and an item share, found
 by a running hash, grow into matches along equal distance. The longest match is
 marked, then the longest one left among unmarked words, and so on. The share of
-the item's words that end up marked decides.
+the item's words that end up marked decides. Items too short for a seed would turn up
+in any prose; they count where they stand alone, as whole lines of a document.
 
 The benchmark is a query set held against all documents. It is sent out in
 blocks of bounded size, each scanned for by one pass over the documents.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import pieces, runs, words
+from shoplens.llm.words import Words, pieces, runs, words
 
 SEED_WORDS = 5
 #: Share of an item's words that makes a document contaminated.
@@ -57,6 +58,11 @@ class Items:
         self.mask = np.uint64((1 << max(10, (32 * len(at)).bit_length())) - 1)
         self.maybe = np.zeros(int(self.mask) + 1, bool)
         self.maybe[self.seeds & self.mask] = True
+        self.short: dict[int, dict[int, list]] = {}
+        for k in np.flatnonzero((self.sizes > 0) & (self.sizes < SEED_WORDS)):
+            n, first = int(self.sizes[k]), self.bounds[k]
+            name = int(runs(found.hashes()[first:first + n], n)[0])
+            self.short.setdefault(n, {}).setdefault(name, []).append(self.ids[k])
 
     def leaks(self, texts: pa.Array, min_coverage: float) -> list[list[tuple[int, float, int]]]:
         """For each text its (item_id, coverage, number of tiles), largest coverage first."""
@@ -83,9 +89,27 @@ class Items:
             marked, tiles = tile(theirs[a:b], ours[a:b])
             if marked >= min_coverage * size:
                 out[text[a]].append((self.ids[item[a]], marked / size, tiles))
+        for n, names in self.short.items():
+            for t, i in sorted(set(self._whole_lines(found, n, names)), key=str):
+                out[t].append((i, 1.0, 1))
         return [sorted(x, key=lambda leak: (-leak[1], str(leak[0]))) for x in out]
 
 
+    @staticmethod
+    def _whole_lines(found: Words, n: int, names: dict[int, list]) -> Iterator[tuple[int, int]]:
+        """(text, item_id) of the items of ``n`` words that fill whole lines."""
+        named = runs(found.hashes(), n)
+        at = np.flatnonzero(np.isin(named, np.array(list(names), np.uint64)) & (found.left()[:len(named)] >= n))
+        breaks = np.append(0, np.cumsum(found.data == 10))
+        texts = np.searchsorted(found.bounds, at, "right") - 1
+        for k, t in zip(at, texts):
+            before = found.ends[k - 1] if k > found.bounds[t] else None
+            after = found.starts[k + n] if k + n < found.bounds[t + 1] else None
+            if (before is None or breaks[found.starts[k]] > breaks[before]) and \
+                    (after is None or breaks[after] > breaks[found.ends[k + n - 1]]):
+                yield from ((int(t), i) for i in names[int(named[k])])
+
+
 def tile(theirs: np.ndarray, ours: np.ndarray) -> tuple[int, int]:
     """Words marked by greedy tiling, and the number of tiles. The positions of
     equal seeds come ordered by their distance, then by position."""
@@ -130,8 +154,8 @@ def leaked_items(text: str | Column, items: list[tuple[int, str]],
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, tiles) of every document and every item of
-    which it holds ``MIN_COVERAGE`` of the words. Items of fewer than five words
-    have no seed and are never found; null texts hold nothing."""
+    which it holds ``MIN_COVERAGE`` of the words. Items of fewer than five words must
+    fill whole lines; null texts hold nothing."""
     found = docs.sparkSession.createDataFrame([], f"doc_id bigint, leaks {LEAKS}")
     for block in item_blocks(benchmark):
         found = found.unionByName(docs.select("doc_id", leaked_items("text", block).alias("leaks")))

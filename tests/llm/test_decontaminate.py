@@ -53,3 +53,11 @@ def test_reordered_passages_are_found_and_clean_documents_kept(spark, save):
 def test_empty_tables(spark, save):
     folder = save(documents=([], "doc_id long, text string"), benchmark=([], "item_id long, text string"))
     assert benchmark_leaks(spark, folder).count() == 0
+
+
+def test_short_items_count_as_whole_lines():
+    items = Items([(1, "Forty Two"), (2, "the red fox runs"), (3, "x"), (4, "forty two"), (5, " ")])
+    texts = ["forty two", "Q: how many?\n\n  forty TWO \nnext", "it was forty two", "forty\ntwo x", "the red\tfox runs\r\nx",
+             None, "x y\nx", "", "forty two\nforty two"]
+    found = [sorted(i for i, coverage, tiles in leaks) for leaks in items.leaks(pa.array(texts), 0.8)]
+    assert found == [[1, 4], [1, 4], [], [], [2, 3], [], [3], [], [1, 4]]
