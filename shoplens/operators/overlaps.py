@@ -30,7 +30,8 @@ def overlap_counts(intervals: DataFrame, key: str, start: str, end: str, row: st
     upto = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     sums = tagged.groupBy("_pid").agg(F.sum("_ends").alias("ended"), F.sum(1 - F.col("_ends")).alias("started"))
-    earlier = sums.select("_pid", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in ("ended", "started")])
+    earlier = sums.select("_pid", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}")
+                                    for c in ("ended", "started")])
     # One row per range.
     counted = tagged.withColumns({"ended": F.sum("_ends").over(upto), "started": F.sum(1 - F.col("_ends")).over(upto)}) \
         .join(F.broadcast(earlier), "_pid")

@@ -37,7 +37,8 @@ def category_purchases(headers: DataFrame, lines: DataFrame, products: DataFrame
     Orders without a date or with several customers are left out."""
     named = products.select("product_id", clean_text("category").alias("category")).dropna().distinct()
     orders = placed_orders(headers).join(order_customers(headers), "order_id")
-    held = lines.select("order_id", "product_id").distinct().join(named, "product_id").select("order_id", "category").distinct()
+    held = lines.select("order_id", "product_id").distinct().join(named, "product_id") \
+        .select("order_id", "category").distinct()
     return orders.join(held, "order_id").groupBy(F.col("customer_id").alias("customer"), F.col("placed_at").alias("at")) \
         .agg(F.collect_set("category").alias("categories"))
 

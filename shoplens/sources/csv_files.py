@@ -115,9 +115,9 @@ def _found_columns(table: str, rows: DataFrame) -> DataFrame:
     """Per column of a loaded file its kind, its filled fields and, of numbers, their sum."""
     found = []
     for at, field in enumerate(rows.schema.fields, 1):
-        text = isinstance(field.dataType, T.StringType)
-        kind = "text" if text else "decimal" if getattr(field.dataType, "scale", 0) else "whole"
-        number = F.lit(None) if text else F.sum(F.col(field.name).cast(T.DecimalType(_MOST_DIGITS, getattr(field.dataType, "scale", 0))))
+        text, scale = isinstance(field.dataType, T.StringType), getattr(field.dataType, "scale", 0)
+        kind = "text" if text else "decimal" if scale else "whole"
+        number = F.lit(None) if text else F.sum(F.col(field.name).cast(T.DecimalType(_MOST_DIGITS, scale)))
         found.append(F.struct(F.lit(table).alias("table_name"), F.lit(at).alias("position"),
                               F.lit(field.name).alias("column_name"), F.lit(kind).alias("column_type"),
                               F.count(field.name).alias("filled"), number.cast(TOTAL).alias("total")))
