@@ -1,6 +1,13 @@
 """How the steps that collapse repeats and sum up orders are laid out."""
 
 from shoplens.operators import settle
+from shoplens.plans import sales
+
+
+def plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
 
 
 def test_the_tasks_that_collapse_repeats_follow_the_row_count(spark, monkeypatch):
@@ -9,3 +16,8 @@ def test_the_tasks_that_collapse_repeats_follow_the_row_count(spark, monkeypatch
     once = settle.distinct_rows(rows)
     assert once.rdd.getNumPartitions() == 31
     assert sorted(r.id for r in once.collect()) == list(range(200))
+
+
+def test_product_sales_shuffle_each_line_once(spark, edge_dir, capsys):
+    text = plan(sales.product_sales_summary(spark, edge_dir), capsys)
+    assert len([x for x in text.splitlines() if "Exchange hashpartitioning" in x and "order_id" in x]) == 1
