@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import clean_text, method_key
+from shoplens.functions.columns import clean_text, line_value, method_key, total
 from shoplens.operators import orders as ops
 from shoplens.operators.numbering import dense_item_numbering as number_lines
-from shoplens.operators.settle import SETTLED_TABLES_SQL
+from shoplens.operators.settle import SETTLED_TABLES_SQL, distinct_rows
 from shoplens.plans.common import shop
 from shoplens.schemas import (CATEGORIES, FOREIGN_KEYS, KEYS, ORDER_STATUSES,
                               PAYMENT_METHODS, PRICE_BANDS, TABLES)
@@ -85,38 +85,36 @@ def payment_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     total, 0 to 7 days after the order), one row per order and reason, plus
     payments of orders that do not exist.
 
-    Payments are reduced to one row per order (count, sum, first and last
-    date) before they meet the orders, so the check is a join of two
-    order-sized tables.
+    Headers, lines and payments are stacked and summed up per order at once, so
+    no two tables are joined. An order counts if it has one distinct header.
     """
     t = shop(spark, tables_dir)
-    orders = t.settled_orders().select("order_id", "order_date")
-    due = ops.order_totals(t.distinct_lines()).select("order_id", "amount")
-    paid = t.distinct_payments().groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("paid"),
+    known = F.col("order_id").isNotNull()
+    one = F.lit(1).cast("bigint")
+    headers = distinct_rows(t.order_headers).select("order_id", "order_date", one.alias("header"))
+    due = t.distinct_lines().where(known).select("order_id", total(line_value()).alias("due"))
+    paid = t.distinct_payments().where(known).select(
+        "order_id", "payment_date", F.col("amount").alias("paid"), one.alias("payment"))
+    stacked = (headers.unionByName(due, allowMissingColumns=True)
+               .unionByName(paid, allowMissingColumns=True))
+    checked = stacked.groupBy("order_id").agg(
+        F.count("header").alias("headers"), F.max("order_date").alias("order_date"),
+        F.coalesce(F.sum("due"), F.lit(0)).alias("due"),
+        F.count("payment").alias("payments"), F.coalesce(F.sum("paid"), F.lit(0)).alias("paid"),
         F.min("payment_date").alias("first_paid"), F.max("payment_date").alias("last_paid"))
-    checked = (orders.join(due, "order_id", "left").join(paid, "order_id", "left")
-               .select("order_id", "order_date",
-                       F.coalesce("amount", F.lit(0)).alias("due"),
-                       F.coalesce("payments", F.lit(0)).alias("payments"),
-                       F.coalesce("paid", F.lit(0)).alias("paid"), "first_paid", "last_paid"))
-    has_payment = F.col("payments") > 0
+    settled, has_payment = F.col("headers") == 1, F.col("payments") > 0
     bad_date = has_payment & (
         F.col("order_date").isNull()
         | (F.col("first_paid") < F.col("order_date"))
         | (F.col("last_paid") > F.col("order_date") + F.expr("INTERVAL 7 DAYS")))
     reasons = F.array(
-        F.when(~has_payment, F.lit("no_payment")),
-        F.when(F.col("payments") > 1, F.lit("many_payments")),
-        F.when(F.col("paid") != F.col("due"), F.lit("amount")),
-        F.when(bad_date, F.lit("date")))
-    per_order = (checked.select("order_id", F.explode(reasons).alias("reason"))
-                 .where(F.col("reason").isNotNull()))
-    unknown = (t.payments.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-               .join(t.order_headers.select("order_id"), "order_id", "left_anti")
-               .select("order_id", F.lit("unknown_order").alias("reason")))
-    return per_order.unionByName(unknown)
+        F.when(settled & ~has_payment, F.lit("no_payment")),
+        F.when(settled & (F.col("payments") > 1), F.lit("many_payments")),
+        F.when(settled & (F.col("paid") != F.col("due")), F.lit("amount")),
+        F.when(settled & bad_date, F.lit("date")),
+        F.when((F.col("headers") == 0) & has_payment, F.lit("unknown_order")))
+    return (checked.select("order_id", F.explode(reasons).alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 PAYMENT_MISMATCHES_SQL = SETTLED_TABLES_SQL + """

@@ -1,7 +1,9 @@
 """How the steps that collapse repeats and sum up orders are laid out."""
 
 from shoplens.operators import settle
-from shoplens.plans import sales
+from shoplens.plans import integrity, sales
+from tests.fixtures import EDGE_ROWS, write_tables
+from tests.sqlcheck import assert_same
 
 
 def plan(df, capsys) -> str:
@@ -21,3 +23,17 @@ def test_the_tasks_that_collapse_repeats_follow_the_row_count(spark, monkeypatch
 def test_product_sales_shuffle_each_line_once(spark, edge_dir, capsys):
     text = plan(sales.product_sales_summary(spark, edge_dir), capsys)
     assert len([x for x in text.splitlines() if "Exchange hashpartitioning" in x and "order_id" in x]) == 1
+
+
+def test_payment_rule_needs_no_join(spark, edge_dir, tmp_path, capsys):
+    assert "Join" not in plan(integrity.payment_mismatches(spark, edge_dir), capsys)
+    # Made-up rows: order 1 is sent again with another status, so it is left out though
+    # it is paid; order 70 has lines and a payment but no header.
+    header, line, payment = (EDGE_ROWS[t][0] for t in ("order_headers", "order_lines", "payments"))
+    rows = EDGE_ROWS | {"order_headers": EDGE_ROWS["order_headers"] + [header[:3] + ("other",)],
+                        "order_lines": EDGE_ROWS["order_lines"] + [(70, 70) + line[2:]],
+                        "payments": EDGE_ROWS["payments"] + [(70, 70) + payment[2:], (71,) + payment[1:]]}
+    folder = write_tables(spark, str(tmp_path / "shop"), rows)
+    found = integrity.payment_mismatches(spark, folder)
+    assert {r.reason for r in found.collect() if r.order_id in (header[0], 70)} == {"unknown_order"}
+    assert_same(found, folder, integrity.PAYMENT_MISMATCHES_SQL)
