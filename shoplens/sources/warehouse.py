@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.differences import changed_ids
+from shoplens.operators.settle import conflicting, settled
 from shoplens.schemas import KEYS, TABLES
 from shoplens.session import fresh_folder
 from shoplens.sources.files import path_exists
@@ -121,11 +122,11 @@ def with_versions(rows: DataFrame, key: str) -> DataFrame:
 
 def classify_for_load(raw: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``status`` 'load', or 'quarantine' (with a reason)
-    when their key carries two or more distinct rows."""
-    conflict = F.col("_versions") > 1
-    return with_versions(raw.distinct(), key).select(
-        *raw.columns, F.when(conflict, F.lit(CONFLICT)).alias("reason"),
-        F.when(conflict, F.lit(QUARANTINE)).otherwise(F.lit(LOAD)).alias("status"))
+    when their key carries two or more distinct rows. A job that keeps only one
+    of the two does no work for the other."""
+    none = F.lit(None).cast("string")
+    return settled(raw, key).select(*raw.columns, none.alias("reason"), F.lit(LOAD).alias("status")).unionByName(
+        conflicting(raw, key).select("*", F.lit(CONFLICT).alias("reason"), F.lit(QUARANTINE).alias("status")))
 
 
 def _written(spark: SparkSession, database: str, load: str, names: dict[str, list[str]]) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from shoplens.operators import settle
 from shoplens.plans import integrity, sales
+from shoplens.sources import warehouse
 from tests.fixtures import EDGE_ROWS, write_tables
 from tests.sqlcheck import assert_same
 
@@ -37,3 +38,15 @@ def test_payment_rule_needs_no_join(spark, edge_dir, tmp_path, capsys):
     found = integrity.payment_mismatches(spark, folder)
     assert {r.reason for r in found.collect() if r.order_id in (header[0], 70)} == {"unknown_order"}
     assert_same(found, folder, integrity.PAYMENT_MISMATCHES_SQL)
+
+
+def test_rows_to_load_are_found_in_one_shuffle(spark, capsys):
+    # Made-up rows: 1 is repeated, 2 and the missing id each have two versions.
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, None), (2, None), (3, None), (None, "a"), (None, "b")]
+    classified = warehouse.classify_for_load(spark.createDataFrame(rows, "id long, city string"), "id")
+    load, conflict = (None, warehouse.LOAD), (warehouse.CONFLICT, warehouse.QUARANTINE)
+    assert sorted(map(tuple, classified.collect()), key=str) == sorted(
+        [(1, "a", *load), (3, None, *load)]
+        + [(*row, *conflict) for row in ((2, "a"), (2, None), (None, "a"), (None, "b"))], key=str)
+    text = plan(classified.where(f"status = '{warehouse.LOAD}'"), capsys)
+    assert text.count("Exchange") == 1 and "Join" not in text
