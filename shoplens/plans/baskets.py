product_pair_cooccurrence: shuffle only orders and products, once

Symptom: Counting product pairs shuffled far more data than the order lines hold.
Evidence: All five columns of the lines were shuffled three times: for the number of orders, the orders per product and the pairs. Each time a second shuffle then collapsed repeats of a product in an order.
Fix: Lines are dealt by order and product, so only these two columns move and repeats collapse without another shuffle. Missing ids, which are in no pair, are dropped first, so the counts per product and the pairs read the same shuffled rows. The number of orders comes from the order column alone.
Effect: at 1 GB of input CPU 752 -> 573 s, shuffle 4.64 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.21 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 3816 -> 2212 s, shuffle 28.51 -> 9.82 GB, spill 0.43 -> 0.42 GB, read 5.68 -> 1.25 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1246 -> 915 s, shuffle 5.40 -> 2.58 GB, spill 1.14 -> 1.14 GB, read 0.95 -> 0.21 GB, longest task 464 -> 312 s, peak JVM execution memory of a task 3389 -> 3389 MB.

@@ -40,8 +40,11 @@ def product_pair_cooccurrence(spark: SparkSession, tables_dir: str,
                               min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Pairs of products in at least ``min_orders`` common orders, with the
     share of all orders that hold both."""
-    items = basket_items(shop(spark, tables_dir).distinct_lines())
-    n_orders = items.select(F.count_distinct("order_id")).scalar()
+    t = shop(spark, tables_dir)
+    n_orders = t.order_lines.select(F.count_distinct("order_id")).scalar()
+    # Without nulls, which are in no pair, counts and pairs read the same shuffled items.
+    items = basket_items(t.distinct_lines("order_id", "product_id")) \
+        .where("order_id is not null and product_id is not null")
     counts = pair_counts(items, min_orders).where(F.col("orders") >= min_orders)
     return counts.select("product_a", "product_b", "orders",
                          (F.col("orders") / n_orders).cast("double").alias("support"))
