@@ -30,19 +30,24 @@ _NUMBER = "^-?[0-9]+([.][0-9]+)?$"
 _MOST_DIGITS = 38
 
 
+def _digits_seen(c: str) -> Column:
+    """Whether all values are numbers, and the most digits before and after the point if so."""
+    # A number may end in a line break, which is none of its digits.
+    number = F.rtrim(c, F.lit("\r\n"))
+    whole = F.length(F.substring_index(number, ".", 1))
+    return F.struct(F.bool_and(F.rlike(c, F.lit(_NUMBER))).alias("number"),
+                    F.max(whole - F.startswith(c, F.lit("-")).cast("int")).alias("digits"),
+                    F.max(F.greatest(F.length(number) - whole - 1, F.lit(0))).alias("decimals"))
+
+
 def _number_types(texts: DataFrame) -> dict[str, T.DataType]:
     """Types of the columns that hold nothing but numbers, judged by all rows. Numbers
     with more digits than a decimal can hold stay text."""
-    def longest(c: str, pattern: str) -> Column:
-        return F.coalesce(F.max(F.length(F.regexp_extract(c, pattern, 1))), F.lit(0))
-
-    seen = texts.agg(*[F.struct(
-        F.bool_and(F.rlike(c, F.lit(_NUMBER))).alias("number"), longest(c, "^-?([0-9]+)").alias("digits"),
-        longest(c, "[.]([0-9]+)$").alias("decimals")).alias(c) for c in texts.columns]).first()
+    seen = texts.agg(*[_digits_seen(c).alias(c) for c in texts.columns]).first()
     types = {}
     for c in texts.columns:
-        digits, decimals = seen[c].digits, seen[c].decimals
-        if seen[c].number and digits + decimals <= _MOST_DIGITS:
+        number, digits, decimals = seen[c]
+        if number and digits + decimals <= _MOST_DIGITS:
             types[c] = T.LongType() if digits <= 18 and not decimals else T.DecimalType(_MOST_DIGITS, decimals)
     return types
 

@@ -5,7 +5,7 @@ import pytest
 from shoplens.plans import reports
 from shoplens.schemas import TABLES
 from shoplens.sources import snapshot
-from shoplens.sources.csv_files import csv_scan, csv_sink
+from shoplens.sources.csv_files import _digits_seen, csv_scan, csv_sink
 from shoplens.sources.shop_tables import SchemaMismatch, read_shop_table
 from shoplens.sources.warehouse import load_shop_warehouse, new_warehouse
 from tests.fixtures import write_tables
@@ -82,3 +82,19 @@ def test_types_of_undeclared_columns(spark, tmp_path):
     assert rows.first().note == 'a,\n"b"' and rows.first().none is None
     (tmp_path / "a.csv").write_text("id,name\n")
     assert csv_scan(spark, str(tmp_path)).dtypes == [("id", "string"), ("name", "string")]
+
+
+def test_numbers_are_told_by_one_pattern_match(spark, tmp_path, capsys):
+    # Made-up values: signs, leading zeros, long parts, closing line breaks and near misses.
+    columns = {"int": ["-7", "007", None], "long": ["-" + "9" * 18, "1", "0"], "broken": ["12\n", "3.25\r\n", "-0.5\n"],
+               "wide": ["9" * 20, "0." + "1" * 18, None], "too_wide": ["9" * 20, "0." + "1" * 19, "1"],
+               "double_break": ["1\n\n", "2", "3"], "spaced": [" 1", "2", "3"], "point": ["1.", ".5", "1"], "nothing": [None] * 3}
+    texts = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    csv_sink(texts, str(tmp_path / "numbers"))
+    assert {f.name: f.dataType.simpleString() for f in csv_scan(spark, str(tmp_path / "numbers")).schema} == {
+        "int": "bigint", "long": "bigint", "broken": "decimal(38,2)", "wide": "decimal(38,18)", "too_wide": "string",
+        "double_break": "string", "spaced": "string", "point": "string", "nothing": "string"}
+    capsys.readouterr()
+    texts.agg(_digits_seen("int")).explain("simple")
+    text = capsys.readouterr().out
+    assert "RLIKE" in text and "regexp_extract" not in text
